@@ -10,6 +10,8 @@ adjacency list:
 * the next level is the frontier joined to the adjacency list, summed per
   ``(source, vertex)``, minus the vertices of the current and previous level
   (in an undirected graph a neighbour of level k lies at level k-1, k or k+1);
+  the subtraction is folded into the same aggregation, so each level costs
+  one shuffle;
 * every level is checkpointed to the shared checkpoint folder, so plans stay
   small and a lost executor only recomputes the current level.
 
@@ -33,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brisk.functions.keys import unit_hash
+from brisk.operators.encode import dense_index
 from brisk.session import cut_lineage
 
 # Upper bound on (source, vertex) states held by one batch of sources.
@@ -82,11 +85,22 @@ def bfs_levels(adj: DataFrame, sources: DataFrame, max_depth: int | None = None)
     previous = None
     edges = adj.select("src", "dst")
     while max_depth is None or len(levels) <= max_depth:
-        step = level.join(edges, level["vertex"] == edges["src"])
-        reached = step.groupBy("source", F.col("dst").alias("vertex")).agg(F.sum("sigma").alias("sigma"))
+        step = level.join(edges, level["vertex"] == edges["src"]).select(
+            "source", F.col("dst").alias("vertex"), "sigma", F.lit(0).alias("_seen")
+        )
         for seen in (level, previous):
             if seen is not None:
-                reached = reached.join(seen.select("source", "vertex"), ["source", "vertex"], "left_anti")
+                step = step.unionByName(
+                    seen.select("source", "vertex", F.lit(0.0).alias("sigma"), F.lit(1).alias("_seen"))
+                )
+        # one aggregation both sums path counts and drops vertices already
+        # reached at the current or previous level
+        reached = (
+            step.groupBy("source", "vertex")
+            .agg(F.sum("sigma").alias("sigma"), F.max("_seen").alias("_seen"))
+            .where(F.col("_seen") == 0)
+            .drop("_seen")
+        )
         reached = cut_lineage(reached)
         if reached.isEmpty():
             break
@@ -137,6 +151,25 @@ def dependencies(levels: Sequence[DataFrame], adj: DataFrame) -> DataFrame:
     return out
 
 
+def encode_graph(vertices: DataFrame, adj: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replace vertex ids by dense ints for traversal: smaller rows and cheaper
+    hashing in every join and shuffle of the search. Returns (mapping with
+    ``id`` and ``vid``, int vertices as ``id``, int adjacency)."""
+    mapping = cut_lineage(dense_index(vertices, "id", "vid"))
+    src = mapping.select(F.col("id").alias("src"), F.col("vid").alias("s"))
+    dst = mapping.select(F.col("id").alias("dst"), F.col("vid").alias("d"))
+    int_adj = cut_lineage(
+        adj.join(src, "src").join(dst, "dst").select(F.col("s").alias("src"), F.col("d").alias("dst"))
+    )
+    return mapping, mapping.select(F.col("vid").alias("id")), int_adj
+
+
+def decode(scores: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Map int vertex ids (column ``id``) back to the original ids."""
+    back = mapping.select(F.col("vid").alias("id"), F.col("id").alias("_orig"))
+    return scores.join(back, "id").drop("id").withColumnRenamed("_orig", "id")
+
+
 def _source_batches(sources: DataFrame, n_sources: int, n_vertices: int, max_states: int) -> list[DataFrame]:
     batches = max(1, math.ceil(n_sources * max(n_vertices, 1) / max_states))
     if batches == 1:
@@ -156,6 +189,7 @@ def closeness(vertices: DataFrame, adj: DataFrame, max_states: int = MAX_STATES)
     """Closeness ``((r-1)/S) * ((r-1)/(n-1))`` of every vertex (column ``id``),
     r being the vertices reachable from it (itself included) and S the sum of
     their hop distances; 0 when r = 1."""
+    mapping, vertices, adj = encode_graph(vertices, adj)
     n = vertices.count()
     sources = vertices.select(F.col("id").alias("source"))
     parts = []
@@ -167,7 +201,8 @@ def closeness(vertices: DataFrame, adj: DataFrame, max_states: int = MAX_STATES)
     reach = _union(parts)
     r1 = F.col("r") - 1
     score = F.when((F.col("r") > 1) & F.lit(n > 1), (r1 / F.col("s")) * (r1 / F.lit(max(n - 1, 1))))
-    return reach.select(F.col("source").alias("id"), F.coalesce(score, F.lit(0.0)).alias("closeness"))
+    out = reach.select(F.col("source").alias("id"), F.coalesce(score, F.lit(0.0)).alias("closeness"))
+    return decode(out, mapping).select("id", "closeness")
 
 
 def betweenness(
@@ -183,6 +218,10 @@ def betweenness(
     ``2 / ((n-1)(n-2))``. With ``pivots`` (column ``id``), only paths from the
     pivots are followed and the sum is scaled by ``n / k``.
     """
+    mapping, int_vertices, adj = encode_graph(vertices, adj)
+    if pivots is not None:
+        pivots = pivots.join(mapping, "id").select(F.col("vid").alias("id"))
+    vertices = int_vertices
     n = vertices.count()
     sources = (pivots if pivots is not None else vertices).select(F.col("id").alias("source"))
     k = sources.count() if pivots is not None else n
@@ -195,7 +234,8 @@ def betweenness(
     if pivots is not None and k > 0:
         scale *= n / k
     joined = vertices.select("id").join(total, vertices["id"] == total["vertex"], "left")
-    return joined.select("id", (F.coalesce("d", F.lit(0.0)) * F.lit(scale)).alias("betweenness"))
+    out = joined.select("id", (F.coalesce("d", F.lit(0.0)) * F.lit(scale)).alias("betweenness"))
+    return decode(out, mapping).select("id", "betweenness")
 
 
 def seeded_pivots(vertices: DataFrame, fraction: float, seed: int) -> DataFrame:
