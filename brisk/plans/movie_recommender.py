@@ -12,6 +12,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brisk.functions.keys import unit_hash_sql
 from brisk.operators.recommend import als, top_items, top_items_all
 from brisk.operators.sampling import split_part
 from brisk.sources.tables import load
@@ -41,6 +42,12 @@ def part_sizes(parts: DataFrame) -> DataFrame:
     )
 
 
+def rating_part_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, distinct users and movies, and the sizes of the training,
+    validation and test parts of the recommender's split."""
+    return part_sizes(rating_parts(spark, data_dir))
+
+
 def explicit_model(
     spark: SparkSession, data_dir: str, rank: int = 8, max_iter: int = 15, reg: float = 0.2
 ):
@@ -112,3 +119,15 @@ def tune_als(
     return spark.createDataFrame(
         rows, "rank int, reg double, iterations int, validation_rmse double, best boolean"
     )
+
+
+_PART_HASH = unit_hash_sql(SPLIT_SEED, "user_id", "movie_id", "ts", "rating")
+# DuckDB statement over a view named ``ratings``.
+RATING_PART_SIZES_SQL = f"""
+WITH r AS (SELECT *, {_PART_HASH} AS u FROM ratings WHERE rating IS NOT NULL)
+SELECT count(*) AS ratings, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies,
+       count(*) FILTER (WHERE u < 0.8) AS train,
+       count(*) FILTER (WHERE u >= 0.8 AND u < 0.9) AS validation,
+       count(*) FILTER (WHERE u >= 0.9) AS test
+FROM r
+"""

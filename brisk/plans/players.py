@@ -121,6 +121,14 @@ def skill_regression(spark: SparkSession, data_dir: str, seed: int = 11) -> Data
     )
 
 
+def skill_model_coefficients(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
+    """The fitted intercept and the coefficients of matches and wins."""
+    model, _ = skill_model(spark, data_dir, seed)
+    coef = [float(x) for x in model.coefficients]
+    rows = [("intercept", float(model.intercept)), ("total_matches", coef[0]), ("total_wins", coef[1])]
+    return spark.createDataFrame(rows, "term string, estimate double")
+
+
 # DuckDB statements over a view named ``players``.
 COUNT_DEDICATED_PLAYERS_SQL = "SELECT count(*) AS dedicated FROM players WHERE total_matches > 100"
 TOP_SKILLED_DEDICATED_PLAYERS_SQL = (

@@ -94,6 +94,11 @@ def encode_staff_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("id", "department_code", "salary_code")
 
 
+def attrition_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees per stored department text (NULL included)."""
+    return employees(spark, data_dir).groupBy("department").agg(F.count(F.lit(1)).alias("employees"))
+
+
 def prepared_staff(
     spark: SparkSession,
     data_dir: str,
@@ -195,3 +200,6 @@ WITH d AS (SELECT department, CAST(row_number() OVER (ORDER BY department) - 1 A
 SELECT staff.id, d.code AS department_code, s.code AS salary_code
 FROM staff LEFT JOIN d USING (department) LEFT JOIN s USING (salary)
 """
+ATTRITION_DEPARTMENTS_SQL = f"""
+SELECT department, count(*) AS employees FROM {_STAND_IN} GROUP BY department
+"""

@@ -96,6 +96,11 @@ def load_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_transfers(parse_transfers(transfer_rows(spark, data_dir)))
 
 
+def transfer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw rows that fail to parse, with the reasons."""
+    return quarantined_transfers(parse_transfers(transfer_rows(spark, data_dir)))
+
+
 _AMOUNT_SQL = (
     "CASE WHEN regexp_matches(substr(amount, 2), '^[0-9]+(\\.[0-9]+)?$') "
     "THEN TRY_CAST(substr(amount, 2) AS DECIMAL(18,2)) END"
@@ -143,3 +148,21 @@ WHERE regexp_matches(index, '^[+-]?[0-9]+$') AND regexp_matches(id_from, '^[+-]?
   AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
   AND regexp_matches(amount, '^\\$[0-9]+(\\.[0-9]{1,2})?$')
 """
+TRANSFER_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM transfers WHERE index IS DISTINCT FROM 'index'),
+c AS (
+  SELECT *,
+    concat_ws('; ',
+      CASE WHEN NOT coalesce(regexp_matches(index, '^[+-]?[0-9]+$'), false) OR TRY_CAST(index AS BIGINT) IS NULL
+           THEN 'index is not a whole number' END,
+      CASE WHEN NOT coalesce(regexp_matches(id_from, '^[+-]?[0-9]+$'), false) OR TRY_CAST(id_from AS BIGINT) IS NULL
+           THEN 'id_from is not a whole number' END,
+      CASE WHEN NOT coalesce(regexp_matches(id_to, '^[+-]?[0-9]+$'), false) OR TRY_CAST(id_to AS BIGINT) IS NULL
+           THEN 'id_to is not a whole number' END,
+      CASE WHEN NOT coalesce(regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'), false)
+                OR try_strptime(date, '%Y-%m-%d') IS NULL THEN 'date is not a YYYY-MM-DD date' END,
+      CASE WHEN NOT coalesce(regexp_matches(amount, '^\\$[0-9]+(\\.[0-9]{1,2})?$'), false)
+           THEN 'amount is not $ and a plain number' END) AS reason
+  FROM d)
+SELECT * FROM c WHERE reason <> ''
+"""

@@ -45,6 +45,11 @@ def wiki_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted_revisions(load(spark, data_dir, "wiki_pages"))
 
 
+def wiki_skipped_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of revisions skipped by the extraction for NULL or empty text."""
+    return skipped_revisions(load(spark, data_dir, "wiki_pages"))
+
+
 def wiki_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned revision text lower-cased and split at single spaces."""
     docs = wiki_text_extraction(spark, data_dir)
@@ -101,3 +106,6 @@ WIKI_TEXT_EXTRACTION_SQL = f"""
 SELECT page_id, r.rev_id AS rev_id, regexp_replace(r.text, '[^0-9a-zA-Z]+', ' ', 'g') AS content
 FROM {_REVISIONS} WHERE r.text IS NOT NULL AND r.text <> ''
 """
+WIKI_SKIPPED_REVISIONS_SQL = f"""
+SELECT count(*) FILTER (WHERE r.text IS NULL OR r.text = '') AS skipped FROM {_REVISIONS}
+"""

@@ -79,3 +79,15 @@ def test_skill_regression_refits_exactly(spark, scale):
         assert row.prediction == pytest.approx(coef[0] + coef[1] * m + coef[2] * w, rel=1e-6)
     n = len(complete)
     assert abs(len(out) / n - 0.1) <= 3 * np.sqrt(0.09 / n)
+
+
+def test_coefficients_match_least_squares(spark):
+    d = data_dir("sf0.01")
+    coef = {r.term: r.estimate for r in plan.skill_model_coefficients(spark, d).collect()}
+    held = {r.account_id for r in plan.skill_regression(spark, d).collect()}
+    rows = duck(d, "SELECT account_id, total_matches, total_wins, trueskill_mu FROM players "
+                   "WHERE trueskill_mu IS NOT NULL", ["players"])
+    train = np.array([r[1:] for r in rows if r[0] not in held], dtype=float)
+    x = np.column_stack([np.ones(len(train)), train[:, 0], train[:, 1]])
+    want, *_ = np.linalg.lstsq(x, train[:, 2], rcond=None)
+    assert [coef["intercept"], coef["total_matches"], coef["total_wins"]] == pytest.approx(list(want), rel=1e-6)

@@ -93,3 +93,9 @@ def test_tune_als_grid(spark):
     best = [r for r in rows if r.best][0]
     assert best.validation_rmse == min(r.validation_rmse for r in rows)
     assert all(math.isfinite(r.validation_rmse) and r.validation_rmse >= 0 for r in rows)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_rating_part_sizes_match_sql(spark, scale):
+    d = data_dir(scale)
+    assert_matches_sql(movies.rating_part_sizes(spark, d), d, movies.RATING_PART_SIZES_SQL, ["ratings"])

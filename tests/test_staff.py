@@ -106,3 +106,9 @@ def test_downsample_keeps_all_leavers(spark):
     n0 = duck(d, "SELECT count(DISTINCT id) FROM staff WHERE left_company = 0", ["staff"])[0][0]
     k0 = kept.where("left_company = 0").select("id").distinct().count()
     assert abs(k0 / n0 - 0.2) <= 3 * math.sqrt(0.16 / n0)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_departments_match_sql(spark, scale):
+    d = data_dir(scale)
+    assert_matches_sql(plan.attrition_departments(spark, d), d, plan.ATTRITION_DEPARTMENTS_SQL, ["staff"])

@@ -135,3 +135,9 @@ def test_cluster_then_classify_laws(spark, scale):
     assert {r.model for r in rows} == {"tree", "forest"}
     assert len({r.total for r in rows}) == 1
     assert all(0 <= r.errors <= r.total for r in rows)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_skipped_revisions_match_sql(spark, scale):
+    d = data_dir(scale)
+    assert_matches_sql(wiki.wiki_skipped_revisions(spark, d), d, wiki.WIKI_SKIPPED_REVISIONS_SQL, ["wiki_pages"])

@@ -61,3 +61,9 @@ def test_quarantine_law(spark):
     assert good + bad == rows.distinct().count()
     reasons = plan.quarantined_transfers(parsed).where(F.col("reason") == "").count()
     assert reasons == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarantine_matches_sql(spark, scale):
+    d = data_dir(scale)
+    assert_matches_sql(plan.transfer_quarantine(spark, d), d, plan.TRANSFER_QUARANTINE_SQL, ["transfers"])
