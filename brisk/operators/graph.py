@@ -78,12 +78,12 @@ def bfs_levels(adj: DataFrame, sources: DataFrame, max_depth: int | None = None)
     Returns one checkpointed DataFrame per level ``(source, vertex, sigma)``;
     level 0 holds the sources themselves with sigma 1.
     """
+    edges = cut_lineage(adj.select("src", "dst"))
     level = cut_lineage(
         sources.select("source", F.col("source").alias("vertex"), F.lit(1.0).alias("sigma"))
     )
     levels = [level]
     previous = None
-    edges = adj.select("src", "dst")
     while max_depth is None or len(levels) <= max_depth:
         step = level.join(edges, level["vertex"] == edges["src"]).select(
             "source", F.col("dst").alias("vertex"), "sigma", F.lit(0).alias("_seen")
@@ -185,23 +185,88 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+WORD_BITS = 64
+
+
+def _set_bits(bits: str) -> F.Column:
+    """Positions 0..63 of the bits set in a 64-bit mask."""
+    return F.expr(f"filter(sequence(0, {WORD_BITS - 1}), i -> (shiftright({bits}, i) & 1) = 1)")
+
+
+def reach_counts(vertices: DataFrame, adj: DataFrame, n: int, max_states: int = MAX_STATES) -> DataFrame:
+    """For every source vertex (int ids 0..n-1 in column ``id``): ``r``, the
+    vertices reachable from it including itself, and ``s``, the sum of their
+    hop distances.
+
+    Bit-parallel multi-source search (Then et al., VLDB 2014): source ``v`` is
+    bit ``v % 64`` of word ``v // 64``; a vertex's frontier for one word is a
+    64-bit mask, a level is a join with the adjacency list and a ``bit_or``
+    per (word, vertex), masked by the last two frontiers. The state is
+    n * n / 64 rows instead of n * n.
+    """
+    words = max(1, math.ceil(n / WORD_BITS))
+    batches = max(1, math.ceil(words * max(n, 1) / max_states))
+    edges = adj.select("src", "dst")
+    results = []
+    for b in range(batches):
+        start = vertices.select(
+            F.floor(F.col("id") / WORD_BITS).cast("int").alias("w"),
+            F.col("id").alias("vertex"),
+            F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(id % {WORD_BITS} AS INT))").alias("bits"),
+        ).where(F.pmod(F.col("w"), F.lit(batches)) == b)
+        frontier = cut_lineage(start)
+        previous = None
+        levels = []
+        dist = 0
+        while True:
+            reached = (
+                frontier.join(edges, frontier["vertex"] == edges["src"])
+                .groupBy("w", F.col("dst").alias("vertex"))
+                .agg(F.bit_or("bits").alias("bits"))
+            )
+            # a neighbour of level k lies at level k-1, k or k+1, so masking
+            # with the last two frontiers leaves exactly the new level
+            seen = frontier if previous is None else frontier.unionByName(previous)
+            seen = seen.groupBy("w", "vertex").agg(F.bit_or("bits").alias("old"))
+            new = reached.join(seen, ["w", "vertex"], "left").select(
+                "w", "vertex", F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("old", F.lit(0)))).alias("bits")
+            )
+            new = cut_lineage(new.where(F.col("bits") != 0))
+            if new.isEmpty():
+                break
+            dist += 1
+            levels.append(new.withColumn("d", F.lit(dist)))
+            previous, frontier = frontier, new
+        if not levels:
+            continue
+        # one pass over all levels: each set bit is one (source, reached vertex)
+        hits = _union(levels).select("w", "d", F.explode(_set_bits("bits")).alias("i"))
+        results.append(
+            hits.groupBy("w", "i").agg(F.count(F.lit(1)).alias("r"), F.sum("d").alias("s")).select(
+                (F.col("w") * WORD_BITS + F.col("i")).alias("id"),
+                (F.col("r") + 1).alias("r"),
+                F.col("s"),
+            )
+        )
+    reach = vertices.select("id")
+    if results:
+        found = _union(results)
+        reach = reach.join(found, "id", "left")
+    else:
+        reach = reach.withColumn("r", F.lit(None).cast("bigint")).withColumn("s", F.lit(None).cast("bigint"))
+    return reach.select("id", F.coalesce("r", F.lit(1)).alias("r"), F.coalesce("s", F.lit(0)).alias("s"))
+
+
 def closeness(vertices: DataFrame, adj: DataFrame, max_states: int = MAX_STATES) -> DataFrame:
     """Closeness ``((r-1)/S) * ((r-1)/(n-1))`` of every vertex (column ``id``),
     r being the vertices reachable from it (itself included) and S the sum of
     their hop distances; 0 when r = 1."""
     mapping, vertices, adj = encode_graph(vertices, adj)
     n = vertices.count()
-    sources = vertices.select(F.col("id").alias("source"))
-    parts = []
-    for batch in _source_batches(sources, n, n, max_states):
-        reach = with_distance(bfs_levels(adj, batch)).groupBy("source").agg(
-            F.count(F.lit(1)).alias("r"), F.sum("dist").alias("s")
-        )
-        parts.append(cut_lineage(reach))
-    reach = _union(parts)
+    reach = reach_counts(vertices, adj, n, max_states)
     r1 = F.col("r") - 1
     score = F.when((F.col("r") > 1) & F.lit(n > 1), (r1 / F.col("s")) * (r1 / F.lit(max(n - 1, 1))))
-    out = reach.select(F.col("source").alias("id"), F.coalesce(score, F.lit(0.0)).alias("closeness"))
+    out = reach.select("id", F.coalesce(score, F.lit(0.0)).alias("closeness"))
     return decode(out, mapping).select("id", "closeness")
 
 
