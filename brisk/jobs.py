@@ -87,7 +87,7 @@ def load_transfers(spark, args):
 
 
 def load_player_cells(spark, args):
-    _parquet(cells.load_player_cells(spark, args.input), args.output)
+    cell_ops.write_table(cells.load_player_cells(spark, args.input), args.output)
 
 
 def cell_put(spark, args):
@@ -98,7 +98,7 @@ def cell_put(spark, args):
         merged = cell_ops.put(spark.read.parquet(args.table), writes)
     else:
         merged = cell_ops.current_cells(writes)
-    _parquet(merged, args.output)
+    cell_ops.write_table(merged, args.output)
 
 
 def latest_ratings(spark, args):

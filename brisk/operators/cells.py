@@ -96,3 +96,17 @@ def get(
     if families_ is not None:
         hit = _restrict(hit, "family", families_)
     return current_cells(hit).select(*CELL, "ts", "value")
+
+
+def write_table(cells: DataFrame, path: str, files: int | None = None) -> None:
+    """Write a cell table laid out for key lookups: range-partitioned and
+    sorted by row key, with a Parquet bloom filter on ``row_key``, so a get's
+    pushed ``IN`` filter skips files and row groups by their statistics."""
+    n = files or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        cells.repartitionByRange(n, "row_key")
+        .sortWithinPartitions(*CELL)
+        .write.mode("overwrite")
+        .option("parquet.bloom.filter.enabled#row_key", "true")
+        .parquet(path)
+    )

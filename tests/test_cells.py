@@ -87,3 +87,14 @@ def test_plain_double_text(spark):
     ]
     for text, v in zip(got, vals):
         assert float(text) == v
+
+
+def test_written_table_prunes_by_key(spark, tmp_dir):
+    d = data_dir("sf0.01")
+    table = plan.cell_put(spark, d)
+    cells.write_table(table, tmp_dir + "/cells", files=4)
+    back = spark.read.parquet(tmp_dir + "/cells")
+    got = cells.get(back, ["1", "1000000"])
+    plan_text = got._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(row_key" in plan_text
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plan.cell_get(spark, d).collect()))
