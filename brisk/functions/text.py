@@ -48,3 +48,15 @@ def space_tokens(col: Column | str) -> Column:
 def punctuation_tokens(col: Column | str, pattern: str = PUNCTUATION_OR_SPACE) -> Column:
     """Lower-case and split at ``pattern`` characters, dropping empty pieces."""
     return F.filter(F.split(F.lower(_c(col)), pattern), lambda w: w != F.lit(""))
+
+
+def extract_field(col: Column | str, sep: str, position: int, cast: str | None = None) -> Column:
+    """Field ``position`` (0-based; -1 for the last) of a delimited line, cast
+    with ``try_cast`` when a type is given; missing fields and bad values give
+    NULL. ``sep`` is a regular expression."""
+    parts = F.split(_c(col), sep)
+    index = F.size(parts) if position < 0 else F.lit(position + 1)
+    if position < -1:
+        index = F.size(parts) + F.lit(position + 1)
+    value = F.try_element_at(parts, index)
+    return value.try_cast(cast) if cast else value

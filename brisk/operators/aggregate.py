@@ -157,6 +157,13 @@ def latest_per_key(
     )
 
 
+def lookup(df: DataFrame, dim: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """Attach ``cols`` of the dimension row with the same ``key``; rows without
+    one get NULL. The dimension must be unique on ``key``; Spark broadcasts it
+    when its size is under the broadcast threshold."""
+    return df.join(dim.select(key, *cols), key, "left")
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with a 1-based rank column.
 

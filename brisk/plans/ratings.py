@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisk.operators.aggregate import latest_per_key, top_k
+from brisk.operators.aggregate import latest_per_key, lookup, top_k
 from brisk.operators.evaluate import join_predictions, mean_squared_error
 from brisk.sources.tables import load
 
@@ -34,7 +34,7 @@ def most_rated_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     """The ``k`` movies with most non-NULL ratings (ties to the smaller id), with titles."""
     counts = _rated(spark, data_dir).groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"))
     head = top_k(counts, k, [F.desc("ratings"), F.asc("movie_id")])
-    return head.join(_titles(spark, data_dir), "movie_id", "left").select(
+    return lookup(head, _titles(spark, data_dir), "movie_id", ["title"]).select(
         "rank", "movie_id", "title", "ratings"
     )
 
@@ -54,7 +54,7 @@ def user_rating_history(spark: SparkSession, data_dir: str, sep: str = "\n") ->
 def movie_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating row with its catalogue title (NULL when absent)."""
     ratings = load(spark, data_dir, "ratings")
-    return ratings.join(_titles(spark, data_dir), "movie_id", "left").select(
+    return lookup(ratings, _titles(spark, data_dir), "movie_id", ["title"]).select(
         "user_id", "movie_id", "rating", "ts", "title"
     )
 

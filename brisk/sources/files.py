@@ -37,6 +37,23 @@ def read_delimited(
     return reader.csv(path)
 
 
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Quote-aware CSV with a header line. Without a schema every column is a
+    string named by the header; with one, the header's names are checked
+    against it."""
+    reader = (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("multiLine", str(multi_line).lower())
+        .option("inferSchema", "false")
+    )
+    if schema is not None:
+        reader = reader.schema(schema).option("enforceSchema", "false")
+    return reader.csv(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line, in a column ``value``."""
     return spark.read.text(path)
@@ -52,6 +69,25 @@ def drop_header_rows(df: DataFrame, columns: Sequence[str], token: str | None =
     return df.where(~cond) if cond is not None else df
 
 
+def drop_missing(df: DataFrame, cols: Sequence[str], sentinel: str | None = None) -> DataFrame:
+    """Drop rows where any of ``cols`` is NULL or, when given, equals the
+    text ``sentinel`` (such as ``NA``)."""
+    cond = None
+    for c in cols:
+        ok = F.col(c).isNotNull()
+        if sentinel is not None:
+            ok = ok & (F.col(c).cast("string") != F.lit(sentinel))
+        cond = ok if cond is None else cond & ok
+    return df.where(cond) if cond is not None else df
+
+
+def sql_view(df: DataFrame, name: str, query: str, **args) -> DataFrame:
+    """Name ``df`` as a temporary view and run ``query`` over it, with named
+    parameters (``:name``) bound from ``args``."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query, args=args or None)
+
+
 def write_report(
     df: DataFrame, path: str, order_by: Sequence[str | Column], header: bool = True, sep: str = "\t"
 ) -> None:
