@@ -39,6 +39,8 @@ from brisk.plans import (
     wiki,
 )
 from brisk.session import get_session
+from brisk.streaming import jobs as streams
+from brisk.streaming.common import compact
 from brisk.sources.files import read_delimited, tuple_line, write_lines, write_report
 from brisk.sources.tables import SCHEMAS, load
 
@@ -172,7 +174,41 @@ def tune_als(spark, args):
     _parquet(movie_recommender.tune_als(spark, args.input), args.output)
 
 
+def _stream_job(run, keys, values, schema):
+    """A stream job: process all input present in ``--input`` (resuming from
+    the progress saved under ``--output``), then snapshot the current table."""
+
+    def job(spark, args):
+        max_files = int(args.max_files) if args.max_files else None
+        run(spark, args.input, work_dir=args.output, max_files=max_files)
+        covered = compact(spark, f"{args.output}/table", keys, values, schema)
+        log.info("snapshot covers batches up to %s", covered)
+
+    return job
+
+
+_DELAY = ["total", "arr_late", "dep_late", "arr_early", "dep_early", "cancelled"]
+
 JOBS: dict[str, Callable] = {
+    "stream_weekday_delay_profile": _stream_job(
+        streams.stream_weekday_delay_profile, ["day_of_week"], _DELAY,
+        "day_of_week int, " + ", ".join(f"{c} bigint" for c in _DELAY),
+    ),
+    "stream_transfer_pair_flow": _stream_job(
+        streams.stream_transfer_pair_flow, ["pair"], ["transfers", "amount_sum", "amount_n"],
+        "pair string, transfers bigint, amount_sum decimal(28,2), amount_n bigint",
+    ),
+    "stream_cell_upsert": _stream_job(
+        streams.stream_cell_upsert, ["row_key", "family", "qualifier"], ["ts", "seq", "value"],
+        "row_key string, family string, qualifier string, ts bigint, seq bigint, value string",
+    ),
+    "stream_hourly_rating_counts": _stream_job(
+        streams.stream_hourly_rating_counts, ["window_start"], ["ratings", "rating_sum", "rating_n"],
+        "window_start timestamp, ratings bigint, rating_sum double, rating_n bigint",
+    ),
+    "stream_news_word_count": _stream_job(
+        streams.stream_news_word_count, ["word"], ["count"], "word string, count bigint"
+    ),
     "weekday_delay_report": weekday_delay_report,
     "monthly_cancellations": monthly_cancellations,
     "gender_pair_transfer_report": gender_pair_transfer_report,
@@ -204,6 +240,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     parser.add_argument("--table", help="existing cell table to merge writes into (cell_put)")
     parser.add_argument("--users", help="comma-separated user ids for recommendations")
     parser.add_argument("--center", help="ego-graph centre vertex (movie_graph_report)")
+    parser.add_argument("--max-files", help="files per micro-batch for the stream jobs")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     session = spark or get_session(app_name=f"brisk-{args.job}")

@@ -6,6 +6,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from brisk.operators.aggregate import latest_per_key
@@ -66,15 +67,62 @@ def run_upserts(
     return writer.start()
 
 
+def _snapshot_root(output: str) -> str:
+    return f"{output.rstrip('/')}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
+    try:
+        snaps = spark.read.parquet(_snapshot_root(output))
+    except AnalysisException:
+        return None
+    row = snaps.select("upto").distinct().agg(F.max("upto")).collect()[0][0]
+    return None if row is None else int(row)
+
+
 def current(
     spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str
 ) -> DataFrame:
-    """The table as of the last batch: each key's row from its latest batch."""
+    """The table as of the last batch: each key's row from its latest batch.
+
+    Reads the newest snapshot (if any) and only the batches written after it,
+    so the work does not grow with the number of batches once snapshots are
+    taken (see :func:`compact`)."""
+    upto = _latest_snapshot(spark, output)
+    parts = []
+    if upto is not None:
+        snap = spark.read.parquet(_snapshot_root(output)).where(F.col("upto") == upto)
+        parts.append(snap.withColumn(BATCH, F.lit(upto)).drop("upto"))
     try:
         written = spark.read.parquet(output)
+        if upto is not None:
+            written = written.where(F.col(BATCH) > upto)
+        parts.append(written)
     except AnalysisException:
+        pass
+    if not parts:
         return spark.createDataFrame([], schema)
-    return latest_per_key(written, keys, [BATCH], values).drop(BATCH)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p, allowMissingColumns=True)
+    return latest_per_key(rows, keys, [BATCH], values).drop(BATCH)
+
+
+def compact(
+    spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str
+) -> int | None:
+    """Write the current table as a snapshot covering every batch so far
+    (``<output>_snapshots/upto=<batch>``); nothing is deleted. Returns the
+    batch id covered, or None when there is nothing to compact."""
+    try:
+        last = spark.read.parquet(output).agg(F.max(BATCH)).collect()[0][0]
+    except AnalysisException:
+        return None
+    if last is None or last == _latest_snapshot(spark, output):
+        return None
+    table = current(spark, output, keys, values, schema)
+    table.write.mode("overwrite").parquet(f"{_snapshot_root(output)}/upto={int(last)}")
+    return int(last)
 
 
 def run_to_end(updates: DataFrame, output: str, checkpoint: str) -> None:

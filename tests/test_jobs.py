@@ -78,3 +78,15 @@ def test_wiki_extraction_job(spark, tmp_dir):
     jobs.main(["wiki_text_extraction", "--input", d, "--output", out], spark=spark)
     assert spark.read.text(f"{out}/text").count() > 0
     assert "skipped_revisions" in spark.read.text(f"{out}/skipped").collect()[0].value
+
+
+def test_stream_job_resumes(spark, tmp_dir):
+    d = data_dir("sf0.001")
+    work = os.path.join(tmp_dir, "stream")
+    for _ in range(2):
+        jobs.main(["stream_news_word_count", "--input", d, "--output", work], spark=spark)
+    from brisk.streaming.common import current
+
+    table = current(spark, f"{work}/table", ["word"], ["count"], "word string, count bigint")
+    want = duck(d, "SELECT count(*) FROM (SELECT DISTINCT unnest(regexp_split_to_array(content, '[ \t\n\r\f]+')) w FROM news) WHERE w <> ''", ["news"])[0][0]
+    assert table.count() == want

@@ -69,3 +69,28 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_dir, table, stream, batch)
     assert_rows_equal(final, expected)
     assert_rows_equal(again, expected)
     assert partial != final
+
+
+def test_snapshot_then_more_batches(spark, tmp_dir):
+    from brisk.streaming.common import compact, current
+
+    d = data_dir(SCALE)
+    files = _split_table(spark, d, "player_cells", tmp_dir)
+    live = os.path.join(tmp_dir, "live")
+    target = os.path.join(live, "player_cells.parquet")
+    os.makedirs(target)
+    work = os.path.join(tmp_dir, "work")
+    for f in files[:2]:
+        shutil.copy(f, target)
+    jobs.stream_cell_upsert(spark, live, work_dir=work, max_files=1)
+    keys, values = ["row_key", "family", "qualifier"], ["ts", "seq", "value"]
+    schema = "row_key string, family string, qualifier string, ts bigint, seq bigint, value string"
+    covered = compact(spark, os.path.join(work, "table"), keys, values, schema)
+    assert covered is not None
+    assert compact(spark, os.path.join(work, "table"), keys, values, schema) is None
+    for f in files[2:]:
+        shutil.copy(f, target)
+    final = _rows(jobs.stream_cell_upsert(spark, live, work_dir=work, max_files=1))
+    assert_rows_equal(final, _rows(cells.cell_put(spark, d)))
+    snap_then_batches = current(spark, os.path.join(work, "table"), keys, values, schema)
+    assert_rows_equal(_rows(snap_then_batches.select(*keys, *values)), _rows(cells.cell_put(spark, d)))
