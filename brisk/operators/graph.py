@@ -10,8 +10,8 @@ adjacency list:
 * the next level is the frontier joined to the adjacency list, summed per
   ``(source, vertex)``, minus the vertices of the current and previous level
   (in an undirected graph a neighbour of level k lies at level k-1, k or k+1);
-  the subtraction is folded into the same aggregation, so each level costs
-  one shuffle;
+  the frontier is first partitioned by source, so the expansion is summed
+  inside each task and only the reduced level is shuffled;
 * every level is checkpointed to the shared checkpoint folder, so plans stay
   small and a lost executor only recomputes the current level.
 
@@ -40,6 +40,19 @@ from brisk.session import cut_lineage
 
 # Upper bound on (source, vertex) states held by one batch of sources.
 MAX_STATES = 50_000_000
+# Adjacency lists up to this many directed edges (two ints each, a few tens of
+# MB) are broadcast to the traversal joins; larger ones are joined by shuffle.
+BROADCAST_EDGES = 1_000_000
+
+
+def traversal_edges(adj: DataFrame, broadcast_limit: int = BROADCAST_EDGES) -> DataFrame:
+    """The adjacency list materialised once for the traversal loop and, when
+    its counted size is within ``broadcast_limit``, marked for broadcast, so
+    no level shuffles its frontier by vertex (where hub vertices would pile
+    into one task). Checkpointed frames carry no size statistics, so the
+    planner cannot make this choice by itself."""
+    edges = cut_lineage(adj.select("src", "dst"))
+    return F.broadcast(edges) if edges.count() <= broadcast_limit else edges
 
 
 def undirected_pairs(df: DataFrame, src: str, dst: str) -> DataFrame:
@@ -78,30 +91,29 @@ def bfs_levels(adj: DataFrame, sources: DataFrame, max_depth: int | None = None)
     Returns one checkpointed DataFrame per level ``(source, vertex, sigma)``;
     level 0 holds the sources themselves with sigma 1.
     """
-    edges = cut_lineage(adj.select("src", "dst"))
+    edges = traversal_edges(adj)
     level = cut_lineage(
         sources.select("source", F.col("source").alias("vertex"), F.lit(1.0).alias("sigma"))
     )
     levels = [level]
     previous = None
     while max_depth is None or len(levels) <= max_depth:
-        step = level.join(edges, level["vertex"] == edges["src"]).select(
-            "source", F.col("dst").alias("vertex"), "sigma", F.lit(0).alias("_seen")
-        )
-        for seen in (level, previous):
-            if seen is not None:
-                step = step.unionByName(
-                    seen.select("source", "vertex", F.lit(0.0).alias("sigma"), F.lit(1).alias("_seen"))
-                )
-        # one aggregation both sums path counts and drops vertices already
-        # reached at the current or previous level
+        # all of a source's frontier in one task: the expansion is summed per
+        # (source, vertex) inside the task, with no shuffle of the expanded rows
+        frontier = level.repartition("source")
         reached = (
-            step.groupBy("source", "vertex")
-            .agg(F.sum("sigma").alias("sigma"), F.max("_seen").alias("_seen"))
-            .where(F.col("_seen") == 0)
-            .drop("_seen")
+            frontier.join(edges, frontier["vertex"] == edges["src"])
+            .groupBy("source", F.col("dst").alias("vertex"))
+            .agg(F.sum("sigma").alias("sigma"))
         )
-        reached = cut_lineage(reached)
+        seen = level.select("source", "vertex")
+        if previous is not None:
+            seen = seen.unionByName(previous.select("source", "vertex"))
+        # an outer join with a NULL test (not an anti-join, which the optimizer
+        # would push below the aggregate onto the unreduced rows)
+        seen = seen.withColumn("_seen", F.lit(True))
+        reached = reached.join(seen, ["source", "vertex"], "left").where(F.col("_seen").isNull())
+        reached = cut_lineage(reached.drop("_seen"))
         if reached.isEmpty():
             break
         previous, level = level, reached
@@ -121,7 +133,7 @@ def with_distance(levels: Sequence[DataFrame]) -> DataFrame:
 def dependencies(levels: Sequence[DataFrame], adj: DataFrame) -> DataFrame:
     """Brandes dependencies ``(source, vertex, delta)`` of every vertex at
     distance 1 or more from its source."""
-    edges = adj.select("src", "dst")
+    edges = traversal_edges(adj)
     deeper = None
     parts = []
     for k in range(len(levels) - 1, 0, -1):
@@ -131,7 +143,7 @@ def dependencies(levels: Sequence[DataFrame], adj: DataFrame) -> DataFrame:
         else:
             coef = deeper.select(
                 "source", F.col("vertex").alias("w"), ((F.lit(1.0) + F.col("delta")) / F.col("sigma")).alias("c")
-            )
+            ).repartition("source")
             contrib = (
                 coef.join(edges, coef["w"] == edges["src"])
                 .groupBy("source", F.col("dst").alias("vertex"))
@@ -206,7 +218,7 @@ def reach_counts(vertices: DataFrame, adj: DataFrame, n: int, max_states: int =
     """
     words = max(1, math.ceil(n / WORD_BITS))
     batches = max(1, math.ceil(words * max(n, 1) / max_states))
-    edges = adj.select("src", "dst")
+    edges = traversal_edges(adj)
     results = []
     for b in range(batches):
         start = vertices.select(
