@@ -8,6 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 
 def word_counts(df: DataFrame, words: str, word_col: str = "word") -> DataFrame:
@@ -51,9 +52,29 @@ def hashed_tf_idf(df: DataFrame, tokens: str, num_features: int = 1 << 18) -> Da
     return model.transform(hashed).drop("_tf")
 
 
+# Inputs up to this many rows get their distinct points counted before k-means.
+SMALL_INPUT = 100_000
+
+
 def kmeans(df: DataFrame, k: int, seed: int = 1, features: str = "features"):
-    """Euclidean k-means; returns the fitted model."""
-    return KMeans(k=k, seed=seed, featuresCol=features, predictionCol="cluster").fit(df)
+    """Euclidean k-means; returns the fitted model, or None when there are
+    fewer than two distinct points. k is capped at the number of distinct
+    points, since k-means cannot place more centres than that; the distinct
+    count (of 64-bit vector hashes) is only taken for small inputs, where it
+    can matter."""
+    n = df.count()
+    if n <= SMALL_INPUT:
+        n = df.select(F.xxhash64(features).alias("h")).distinct().count()
+    if n < 2:
+        return None
+    return KMeans(k=min(k, n), seed=seed, featuresCol=features, predictionCol="cluster").fit(df)
+
+
+def assign_clusters(df: DataFrame, model) -> DataFrame:
+    """Each row with the ``cluster`` of its nearest centre (0 without a model)."""
+    if model is None:
+        return df.withColumn("cluster", F.lit(0))
+    return model.transform(df)
 
 
 def idf_weight(documents: int, df: int) -> float:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brisk.functions.text import punctuation_tokens, whitespace_words
 from brisk.operators.sampling import sample_by_key
-from brisk.operators.text import hashed_tf_idf, kmeans, term_frequency, tf_idf, word_counts
+from brisk.operators.text import assign_clusters, hashed_tf_idf, kmeans, term_frequency, tf_idf, word_counts
 from brisk.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -50,16 +50,17 @@ def news_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_news(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 1):
-    """Fit k-means on a seeded 90% of articles' hashed TF-IDF vectors.
+    """Fit k-means on a seeded 90% of articles' hashed TF-IDF vectors (k is
+    capped at the number of training articles).
 
-    Returns (model, training documents with their ``cluster``)."""
+    Returns (model, training documents with their ``cluster``, training rows)."""
     news = load(spark, data_dir, "news").where(F.col("content").isNotNull())
     docs = news.select("_c0", punctuation_tokens("content").alias("tokens"))
     features = hashed_tf_idf(docs, "tokens", HASH_SLOTS)
     train = sample_by_key(features, 0.9, CLUSTER_SPLIT_SEED, ["_c0"]).persist()
     model = kmeans(train, k, seed)
     train.unpersist()
-    return model, model.transform(train), train
+    return model, assign_clusters(train, model), train
 
 
 def news_clustering(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -73,7 +74,7 @@ def news_clustering(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 def news_cluster_cost(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Within-cluster sum of squared distances of the news clustering."""
     model, _, train = clustered_news(spark, data_dir, k)
-    cost = float(model.summary.trainingCost)
+    cost = float(model.summary.trainingCost) if model is not None else 0.0
     docs = train.count()
     return spark.createDataFrame([(int(k), docs, cost)], "k int, documents long, cost double")
 

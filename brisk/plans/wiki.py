@@ -12,7 +12,7 @@ from brisk.functions.text import clean_text, space_tokens
 from brisk.operators import evaluate
 from brisk.operators.models import decision_tree, random_forest
 from brisk.operators.sampling import sample_by_key, split_by_key
-from brisk.operators.text import hashed_tf_idf, kmeans
+from brisk.operators.text import assign_clusters, hashed_tf_idf, kmeans
 from brisk.sources.tables import load
 from brisk.sources.wiki import revisions
 
@@ -72,11 +72,7 @@ def wiki_cluster_then_classify(
     """
     docs = sample_by_key(wiki_tokens(spark, data_dir), fraction, SAMPLE_SEED, REVISION)
     features = hashed_tf_idf(docs, "tokens", HASH_SLOTS).persist()
-    n = features.count()
-    if n >= 2:
-        labelled = kmeans(features, min(k, n), 1).transform(features)
-    else:
-        labelled = features.withColumn("cluster", F.lit(0))
+    labelled = assign_clusters(features, kmeans(features, k, 1))
     labelled = labelled.withColumn("label", F.col("cluster").cast("double"))
     train, test = split_by_key(labelled, [0.9, 0.1], SPLIT_SEED, REVISION)
     train = train.persist()
