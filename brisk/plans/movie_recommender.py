@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from brisk.functions.keys import unit_hash_sql
 from brisk.operators.recommend import als, top_items, top_items_all
 from brisk.operators.sampling import split_part
+from brisk.session import ensure_checkpoint_dir
 from brisk.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -54,6 +55,7 @@ def explicit_model(
     """ALS on the training part. Returns (model, parts)."""
     parts = rating_parts(spark, data_dir)
     train = parts.where(F.col("part") == "train").persist()
+    ensure_checkpoint_dir(spark)
     model = als("user_id", "movie_id", "rating", rank, max_iter, reg).fit(train)
     train.unpersist()
     return model, parts
@@ -104,6 +106,7 @@ def tune_als(
     validation = parts.where(F.col("part") == "validation")
     results = []
     models = {}
+    ensure_checkpoint_dir(spark)
     for rank, reg, iters in itertools.product(ranks, regs, iterations):
         model = als("user_id", "movie_id", "rating", rank, iters, reg).fit(train)
         rmse = _rmse(model, validation)

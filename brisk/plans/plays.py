@@ -14,6 +14,7 @@ from brisk.operators.encode import dense_index
 from brisk.operators.evaluate import join_predictions, mean_squared_error
 from brisk.operators.recommend import als, top_items
 from brisk.operators.sampling import sample_by_key
+from brisk.session import ensure_checkpoint_dir
 from brisk.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -77,6 +78,7 @@ def implicit_model(
         .join(users, "user_sha1")
         .join(artists, "artist_id")
     ).persist()
+    ensure_checkpoint_dir(spark)
     model = als("user", "item", "plays", rank, max_iter, reg, implicit=True, alpha=alpha).fit(train)
     train.unpersist()
     return model, users, artists, train
