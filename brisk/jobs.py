@@ -147,9 +147,10 @@ def artist_recommendations(spark, args):
 def attrition_tree(spark, args):
     employees = staff.employees(spark, args.input)
     _parquet(employees.groupBy("department").count(), f"{args.output}/departments")
-    levels = employees.agg(
-        F.sort_array(F.collect_set("department")).alias("departments"),
-        F.sort_array(F.collect_set("salary")).alias("salaries"),
+    levels = (
+        employees.select(F.lit("department").alias("column"), F.col("department").alias("value"))
+        .unionByName(employees.select(F.lit("salary").alias("column"), F.col("salary").alias("value")))
+        .distinct()
     )
     _parquet(levels, f"{args.output}/levels")
     model, scored = staff.attrition_tree_model(spark, args.input)

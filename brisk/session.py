@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -102,4 +101,4 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` (one Parquet file or folder) in ``data_dir``."""
-    return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -90,3 +90,14 @@ def test_stream_job_resumes(spark, tmp_dir):
     table = current(spark, f"{work}/table", ["word"], ["count"], "word string, count bigint")
     want = duck(d, "SELECT count(*) FROM (SELECT DISTINCT unnest(regexp_split_to_array(content, '[ \t\n\r\f]+')) w FROM news) WHERE w <> ''", ["news"])[0][0]
     assert table.count() == want
+
+
+def test_attrition_job_reports(spark, tmp_dir):
+    d = data_dir("sf0.01")
+    out = os.path.join(tmp_dir, "attrition")
+    jobs.main(["attrition_tree", "--input", d, "--output", out], spark=spark)
+    levels = spark.read.parquet(f"{out}/levels")
+    want = duck(d, "SELECT count(DISTINCT department) + count(DISTINCT salary) FROM staff", ["staff"])[0][0]
+    assert levels.where("value IS NOT NULL").count() == want
+    assert "If (feature" in spark.read.text(f"{out}/rules").collect()[0].value
+    assert spark.read.parquet(f"{out}/hits").count() > 0
