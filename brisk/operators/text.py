@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
@@ -76,6 +74,3 @@ def assign_clusters(df: DataFrame, model) -> DataFrame:
         return df.withColumn("cluster", F.lit(0))
     return model.transform(df)
 
-
-def idf_weight(documents: int, df: int) -> float:
-    return math.log((documents + 1) / (df + 1))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisk.functions.text import clean_text, space_tokens
-from brisk.operators import evaluate
 from brisk.operators.models import decision_tree, random_forest
 from brisk.operators.sampling import sample_by_key, split_by_key
 from brisk.operators.text import assign_clusters, hashed_tf_idf, kmeans
