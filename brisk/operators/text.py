@@ -6,7 +6,6 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 
 def word_counts(df: DataFrame, words: str, word_col: str = "word") -> DataFrame:
