@@ -242,9 +242,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     parser.add_argument("--users", help="comma-separated user ids for recommendations")
     parser.add_argument("--center", help="ego-graph centre vertex (movie_graph_report)")
     parser.add_argument("--max-files", help="files per micro-batch for the stream jobs")
+    parser.add_argument(
+        "--shuffle-partitions", type=int,
+        help="shuffle partitions; about total shuffle bytes / 200 MB, AQE coalesces small ones",
+    )
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
-    session = spark or get_session(app_name=f"brisk-{args.job}")
+    session = spark or get_session(app_name=f"brisk-{args.job}", shuffle_partitions=args.shuffle_partitions)
     JOBS[args.job](session, args)
 
 
