@@ -21,6 +21,24 @@ def origin_delay_profile(spark: SparkSession, data_dir: str, threshold: int = 5)
     return delay_profile(load(spark, data_dir, "flights"), "origin", threshold=threshold)
 
 
+def carrier_delay_profile(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
+    """The weekday report's measures grouped by carrier."""
+    return delay_profile(load(spark, data_dir, "flights"), "carrier", threshold=threshold)
+
+
+CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
+
+
+def delay_cause_minutes(spark: SparkSession, data_dir: str, late: int = 15) -> DataFrame:
+    """Per carrier: flights arriving ``late`` or more minutes behind, and the
+    minutes of delay attributed to each cause over them."""
+    flights = load(spark, data_dir, "flights").where(F.col("arr_delay") >= late)
+    return flights.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("delayed_flights"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c.replace("_delay", "_minutes")) for c in CAUSES],
+    )
+
+
 def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled flights per calendar month over all years; months without a
     cancellation are absent."""
@@ -61,3 +79,13 @@ MONTHLY_CANCELLATIONS_SQL = """
 SELECT month, count(*) AS cancellations
 FROM flights WHERE cancelled = 1 GROUP BY month
 """
+CARRIER_DELAY_PROFILE_SQL = _delay_sql("carrier")
+DELAY_CAUSE_MINUTES_SQL = """
+SELECT carrier, count(*) AS delayed_flights,
+       CAST(coalesce(sum(carrier_delay), 0) AS BIGINT) AS carrier_minutes,
+       CAST(coalesce(sum(weather_delay), 0) AS BIGINT) AS weather_minutes,
+       CAST(coalesce(sum(nas_delay), 0) AS BIGINT) AS nas_minutes,
+       CAST(coalesce(sum(security_delay), 0) AS BIGINT) AS security_minutes,
+       CAST(coalesce(sum(late_aircraft_delay), 0) AS BIGINT) AS late_aircraft_minutes
+FROM flights WHERE arr_delay >= 15 GROUP BY carrier
+"""

@@ -23,6 +23,24 @@ def follow_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.undirected_pairs(rows, "source_id", "target_id")
 
 
+def follow_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct follows between different accounts, the unordered pairs that
+    follow each other both ways, and the share of follows that are returned."""
+    follows = load(spark, data_dir, "follows")
+    rows = follows.where((F.col("source_id") != HEADER) & (F.col("target_id") != HEADER))
+    directed = rows.where(F.col("source_id") != F.col("target_id")).select(
+        F.col("source_id").alias("a"), F.col("target_id").alias("b")
+    ).distinct()
+    back = directed.select(F.col("b").alias("a"), F.col("a").alias("b"), F.lit(True).alias("_back"))
+    flagged = directed.join(back, ["a", "b"], "left")
+    returned = F.count_if(F.col("_back").isNotNull())
+    return flagged.agg(
+        F.count(F.lit(1)).alias("follows"),
+        (returned / 2).cast("bigint").alias("mutual_pairs"),
+        F.try_divide(returned, F.count(F.lit(1))).alias("reciprocity"),
+    )
+
+
 def follow_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accounts linked to each account, plus 2 for a self-follow."""
     deg = graph.degrees(follow_pairs(spark, data_dir))
@@ -75,3 +93,11 @@ FROM (SELECT a AS id FROM {_PAIRS} UNION ALL SELECT b FROM {_PAIRS}) GROUP BY id
 FOLLOW_GRAPH_MAX_DEGREE_SQL = f"""
 SELECT vertex_id, degree FROM ({FOLLOW_DEGREES_SQL}) ORDER BY degree DESC, vertex_id LIMIT 1
 """
+FOLLOW_RECIPROCITY_SQL = """
+WITH d AS (SELECT DISTINCT source_id AS a, target_id AS b FROM follows
+           WHERE source_id <> 'source_id' AND target_id <> 'source_id' AND source_id <> target_id),
+     f AS (SELECT d.a, d.b, r.a IS NOT NULL AS back FROM d LEFT JOIN d r ON r.a = d.b AND r.b = d.a)
+SELECT count(*) AS follows, CAST(count(*) FILTER (WHERE back) / 2 AS BIGINT) AS mutual_pairs,
+       count(*) FILTER (WHERE back) / count(*) AS reciprocity
+FROM f
+"""

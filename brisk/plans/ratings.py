@@ -69,6 +69,24 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: movies in the catalogue, their non-NULL ratings, and the mean
+    rating. Ratings are first reduced to one row per movie, so only the small
+    per-movie totals meet the genre lists."""
+    per_movie = _rated(spark, data_dir).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+    genres = load(spark, data_dir, "movies").select(
+        "movie_id", F.explode(F.split("genres", r"\|")).alias("genre")
+    ).where(F.col("genre") != "(none)").distinct()
+    joined = genres.join(per_movie, "movie_id", "left")
+    return joined.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("ratings"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("mean_rating"),
+    )
+
+
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct users and distinct movies, exactly."""
     return load(spark, data_dir, "ratings").agg(
@@ -136,3 +154,9 @@ WITH r AS (SELECT * FROM ratings WHERE rating IS NOT NULL),
      m AS (SELECT movie_id, avg(rating) AS prediction FROM r GROUP BY movie_id)
 SELECT count(*) AS pairs, avg((r.rating - m.prediction) ^ 2) AS mse FROM r JOIN m USING (movie_id)
 """
+GENRE_RATING_STATS_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies),
+     m AS (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id)
+SELECT genre, count(*) AS movies, coalesce(sum(n), 0) AS ratings, sum(total) / sum(n) AS mean_rating
+FROM g LEFT JOIN m USING (movie_id) WHERE genre <> '(none)' GROUP BY genre
+"""

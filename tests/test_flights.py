@@ -46,3 +46,10 @@ def test_report_format(spark):
     out = plan.format_delay_report(df, "day_of_week").collect()[0]
     assert out.arr_late_pct == "32.7%"
     assert_rows_equal([(out.dep_late_pct,)], [("0.0%",)])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_carrier_queries_match_sql(spark, scale):
+    d = data_dir(scale)
+    assert_matches_sql(plan.carrier_delay_profile(spark, d), d, plan.CARRIER_DELAY_PROFILE_SQL, ["flights"])
+    assert_matches_sql(plan.delay_cause_minutes(spark, d), d, plan.DELAY_CAUSE_MINUTES_SQL, ["flights"])

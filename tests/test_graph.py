@@ -192,3 +192,9 @@ def test_movie_graph_report_rows(spark):
     best = duck(d, "SELECT vertex_id, degree FROM (" + movie_graph.MAX_DEGREE_BY_TYPE_SQL + ") WHERE type = 'A'",
                 ["movies", "credits"])[0]
     assert rows["max_degree_actor"].vertex_id == best[0] and rows["max_degree_actor"].value == best[1]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reciprocity_matches_sql(spark, scale):
+    d = data_dir(scale)
+    assert_matches_sql(follows.follow_reciprocity(spark, d), d, follows.FOLLOW_RECIPROCITY_SQL, ["follows"])

@@ -44,3 +44,9 @@ def test_approx_summary_within_five_percent(spark, scale):
     assert abs(got.users - exact[1]) <= 0.05 * exact[1]
     assert abs(got.movies - exact[2]) <= 0.05 * exact[2]
     assert 1 <= got.users <= got.ratings and 1 <= got.movies <= got.ratings
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_genre_stats_match_sql(spark, scale):
+    d = data_dir(scale)
+    assert_matches_sql(plan.genre_rating_stats(spark, d), d, plan.GENRE_RATING_STATS_SQL, ["ratings", "movies"])
