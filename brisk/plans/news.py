@@ -45,7 +45,10 @@ def news_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article term's count times ``ln((N + 1) / (df + 1))``."""
     docs = articles(spark, data_dir)
-    n = docs.count()
+    # N from the ids alone: counting the de-duplicated articles again would
+    # shuffle their whole text a second time
+    news = load(spark, data_dir, "news").where(F.col("content").isNotNull())
+    n = news.select("_c0").distinct().count()
     return tf_idf(term_frequency(docs, "_c0", "tokens"), "_c0", n)
 
 
