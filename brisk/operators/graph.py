@@ -85,13 +85,17 @@ def adjacency(pairs: DataFrame) -> DataFrame:
     )
 
 
-def bfs_levels(adj: DataFrame, sources: DataFrame, max_depth: int | None = None) -> list[DataFrame]:
+def bfs_levels(
+    adj: DataFrame, sources: DataFrame, max_depth: int | None = None, edges: DataFrame | None = None
+) -> list[DataFrame]:
     """Breadth-first levels from every vertex in ``sources`` (column ``source``).
 
     Returns one checkpointed DataFrame per level ``(source, vertex, sigma)``;
-    level 0 holds the sources themselves with sigma 1.
+    level 0 holds the sources themselves with sigma 1. ``edges`` is the
+    prepared adjacency list (see :func:`traversal_edges`), made from ``adj``
+    when not given.
     """
-    edges = traversal_edges(adj)
+    edges = edges if edges is not None else traversal_edges(adj)
     level = cut_lineage(
         sources.select("source", F.col("source").alias("vertex"), F.lit(1.0).alias("sigma"))
     )
@@ -130,10 +134,12 @@ def with_distance(levels: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def dependencies(levels: Sequence[DataFrame], adj: DataFrame) -> DataFrame:
+def dependencies(
+    levels: Sequence[DataFrame], adj: DataFrame, edges: DataFrame | None = None
+) -> DataFrame:
     """Brandes dependencies ``(source, vertex, delta)`` of every vertex at
     distance 1 or more from its source."""
-    edges = traversal_edges(adj)
+    edges = edges if edges is not None else traversal_edges(adj)
     deeper = None
     parts = []
     for k in range(len(levels) - 1, 0, -1):
@@ -302,9 +308,10 @@ def betweenness(
     n = vertices.count()
     sources = (pivots if pivots is not None else vertices).select(F.col("id").alias("source"))
     k = sources.count() if pivots is not None else n
+    edges = traversal_edges(adj)
     parts = []
     for batch in _source_batches(sources, k, n, max_states):
-        deps = dependencies(bfs_levels(adj, batch), adj)
+        deps = dependencies(bfs_levels(adj, batch, edges=edges), adj, edges=edges)
         parts.append(cut_lineage(deps.groupBy("vertex").agg(F.sum("delta").alias("d"))))
     total = _union(parts).groupBy("vertex").agg(F.sum("d").alias("d"))
     scale = 0.0 if n <= 2 else 1.0 / ((n - 1) * (n - 2))
