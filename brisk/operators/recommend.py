@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,16 +27,32 @@ def als(
     )
 
 
-def top_items(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
+def top_items(model: ALSModel, users: DataFrame, k: int, exclude: DataFrame | None = None) -> DataFrame:
     """Top ``k`` items per requested user, one row per (user, rank).
 
     ``users`` holds the model's user column; users unknown to the model give
     no rows. Scoring is Spark's blocked user-by-item product with a bounded
     top-k per user, so no user's candidate list is ever materialised whole.
+
+    ``exclude`` (user and item columns) removes pairs such as items already
+    rated. The result stays exact: each user is asked for ``k`` plus the
+    largest number of excluded items of any requested user, the excluded
+    pairs are removed, and ranks are renumbered.
     """
-    user_col = model.getUserCol()
-    recs = model.recommendForUserSubset(users.select(user_col).distinct(), k)
-    return _explode(recs, user_col, model.getItemCol())
+    user_col, item_col = model.getUserCol(), model.getItemCol()
+    wanted = users.select(user_col).distinct()
+    if exclude is None:
+        return _explode(model.recommendForUserSubset(wanted, k), user_col, item_col)
+    skip = exclude.select(user_col, item_col).distinct().join(wanted, user_col, "left_semi")
+    extra = skip.groupBy(user_col).count().agg(F.max("count")).collect()[0][0] or 0
+    ranked = _explode(model.recommendForUserSubset(wanted, k + int(extra)), user_col, item_col)
+    kept = ranked.join(skip, [user_col, item_col], "left_anti")
+    order = Window.partitionBy(user_col).orderBy(F.col("rank"))
+    return (
+        kept.withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= k)
+        .select(user_col, "rank", item_col, "score")
+    )
 
 
 def top_items_all(model: ALSModel, k: int) -> DataFrame:

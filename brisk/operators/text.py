@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +41,18 @@ def tf_idf(tf: DataFrame, doc: str, documents: int) -> DataFrame:
     )
 
 
-def hashed_tf_idf(df: DataFrame, tokens: str, num_features: int = 1 << 18) -> DataFrame:
+def hashed_tf_idf(
+    df: DataFrame, tokens: str, num_features: int = 1 << 18, normalize: bool = False
+) -> DataFrame:
     """Hashed term counts in ``num_features`` slots weighted by the smoothed
-    inverse document frequency (not normalised), in column ``features``."""
+    inverse document frequency, in column ``features``; scaled to unit length
+    when ``normalize`` (which keeps long documents from dominating k-means)."""
     hashed = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=num_features).transform(df)
-    model = IDF(inputCol="_tf", outputCol="features", minDocFreq=0).fit(hashed)
-    return model.transform(hashed).drop("_tf")
+    model = IDF(inputCol="_tf", outputCol="_weighted" if normalize else "features", minDocFreq=0).fit(hashed)
+    out = model.transform(hashed).drop("_tf")
+    if normalize:
+        out = Normalizer(inputCol="_weighted", outputCol="features", p=2.0).transform(out).drop("_weighted")
+    return out
 
 
 # Inputs up to this many rows get their distinct points counted before k-means.

@@ -62,16 +62,22 @@ def explicit_model(
 
 
 def movie_recommendations(
-    spark: SparkSession, data_dir: str, users: Sequence[int] | None = None, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    users: Sequence[int] | None = None,
+    k: int = 10,
+    exclude_rated: bool = False,
 ) -> DataFrame:
     """Each listed user's ``k`` best movies by predicted rating, with titles
-    (default user: the smallest user id)."""
-    model, _ = explicit_model(spark, data_dir)
+    (default user: the smallest user id). Movies the user already rated are
+    included unless ``exclude_rated``."""
+    model, parts = explicit_model(spark, data_dir)
     if users is None:
         wanted = load(spark, data_dir, "ratings").agg(F.min("user_id").alias("user_id"))
     else:
         wanted = spark.createDataFrame([(int(u),) for u in users], "user_id bigint")
-    recs = top_items(model, wanted, k)
+    rated = parts.select("user_id", "movie_id") if exclude_rated else None
+    recs = top_items(model, wanted, k, exclude=rated)
     titles = load(spark, data_dir, "movies").select("movie_id", "title")
     return recs.join(titles, "movie_id", "left").select(
         F.col("user_id").cast("bigint"), "rank", F.col("movie_id").cast("bigint"), "title", "score"

@@ -105,18 +105,25 @@ def prepared_staff(
     keep: float = 0.2,
     downsample_seed: int = DOWNSAMPLE_SEED,
     split_seed: int = SPLIT_SEED,
+    rebalance_test: bool = True,
 ) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """Model input: one row per complete employee, text features coded as
     categories, flags marked as two-valued categories, leavers kept and a
-    fifth of stayers, then a 70/30 split by id. Returns (train, test, arities)."""
+    fifth of stayers, then a 70/30 split by id. With ``rebalance_test`` off,
+    the split comes first and only the training part is rebalanced, so the
+    test part keeps the natural class mix. Returns (train, test, arities)."""
     staff = employees(spark, data_dir).dropna(subset=NUMERIC_FEATURES + FLAG_FEATURES + TEXT_FEATURES)
     coded, arities = encode_categories(staff, TEXT_FEATURES)
     flags = [nominal(F.col(c).cast("double"), c + "_flag", 2) for c in FLAG_FEATURES]
     coded = coded.select("*", *flags)
     cols = NUMERIC_FEATURES + [c + "_flag" for c in FLAG_FEATURES] + [c + "_code" for c in TEXT_FEATURES]
     data = assemble(coded, cols, label=LABEL)
-    data = downsample_class(data, LABEL, "id", 0, keep, downsample_seed)
-    train, test = split_by_key(data, [0.7, 0.3], split_seed, ["id"])
+    if rebalance_test:
+        data = downsample_class(data, LABEL, "id", 0, keep, downsample_seed)
+        train, test = split_by_key(data, [0.7, 0.3], split_seed, ["id"])
+    else:
+        train, test = split_by_key(data, [0.7, 0.3], split_seed, ["id"])
+        train = downsample_class(train, LABEL, "id", 0, keep, downsample_seed)
     return train, test, arities
 
 

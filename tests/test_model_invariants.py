@@ -69,3 +69,28 @@ def test_kmeans_with_fewer_points_than_k(spark):
     single = spark.createDataFrame([(Vectors.dense([1.0]),)], ["features"])
     assert kmeans(single, 5) is None
     assert assign_clusters(single, None).collect()[0].cluster == 0
+
+
+def test_exclusion_is_exact(spark):
+    rng = random.Random(4)
+    rows = [(u, i, float(rng.randint(1, 5))) for u in range(12) for i in range(15) if rng.random() < 0.5]
+    ratings = spark.createDataFrame(rows, "user int, item int, rating double")
+    model = als("user", "item", "rating", rank=3, max_iter=5, reg=0.1, seed=2).fit(ratings)
+    users = spark.createDataFrame([(u,) for u in range(12)], "user int")
+    full = top_items(model, users, 15).collect()
+    rated = {(r[0], r[1]) for r in rows}
+    got = top_items(model, users, 4, exclude=ratings.select("user", "item")).collect()
+    for u in range(12):
+        want = [r["item"] for r in sorted(full, key=lambda r: r["rank"]) if r["user"] == u and (u, r["item"]) not in rated][:4]
+        mine = [r["item"] for r in sorted(got, key=lambda r: r["rank"]) if r["user"] == u]
+        assert mine == want
+
+
+def test_normalised_vectors_have_unit_length(spark):
+    from brisk.operators.text import hashed_tf_idf
+
+    docs = spark.createDataFrame([(["a", "b", "b"],), (["c"],), (["a", "c", "d"],)], "tokens array<string>")
+    out = hashed_tf_idf(docs, "tokens", 64, normalize=True).collect()
+    for r in out:
+        norm = float(r.features.norm(2))
+        assert norm == 0.0 or abs(norm - 1.0) < 1e-9

@@ -112,3 +112,10 @@ def test_downsample_keeps_all_leavers(spark):
 def test_departments_match_sql(spark, scale):
     d = data_dir(scale)
     assert_matches_sql(plan.attrition_departments(spark, d), d, plan.ATTRITION_DEPARTMENTS_SQL, ["staff"])
+
+
+def test_training_only_rebalance_keeps_test_mix(spark):
+    d = data_dir("sf0.01")
+    _, test_all, _ = plan.prepared_staff(spark, d, rebalance_test=False)
+    _, test_bal, _ = plan.prepared_staff(spark, d)
+    assert test_all.where("label = 0").count() > test_bal.where("label = 0").count()
