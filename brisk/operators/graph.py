@@ -45,6 +45,15 @@ MAX_STATES = 50_000_000
 BROADCAST_EDGES = 1_000_000
 
 
+def _spread(spark) -> int:
+    """Partitions for a frontier about to be expanded by the adjacency join.
+
+    A fixed count, because adaptive execution would coalesce the frontier by
+    its own (small) size although the join multiplies it by the average
+    degree."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def traversal_edges(adj: DataFrame, broadcast_limit: int = BROADCAST_EDGES) -> DataFrame:
     """The adjacency list materialised once for the traversal loop and, when
     its counted size is within ``broadcast_limit``, marked for broadcast, so
@@ -55,6 +64,7 @@ def traversal_edges(adj: DataFrame, broadcast_limit: int = BROADCAST_EDGES) -> D
     return F.broadcast(edges) if edges.count() <= broadcast_limit else edges
 
 
+
 def undirected_pairs(df: DataFrame, src: str, dst: str) -> DataFrame:
     """Distinct unordered pairs ``(a, b)`` with ``a <= b``; repeated and
     reversed rows collapse, a loop is kept once."""
@@ -104,7 +114,7 @@ def bfs_levels(
     while max_depth is None or len(levels) <= max_depth:
         # all of a source's frontier in one task: the expansion is summed per
         # (source, vertex) inside the task, with no shuffle of the expanded rows
-        frontier = level.repartition("source")
+        frontier = level.repartition(_spread(level.sparkSession), "source")
         reached = (
             frontier.join(edges, frontier["vertex"] == edges["src"])
             .groupBy("source", F.col("dst").alias("vertex"))
@@ -149,7 +159,7 @@ def dependencies(
         else:
             coef = deeper.select(
                 "source", F.col("vertex").alias("w"), ((F.lit(1.0) + F.col("delta")) / F.col("sigma")).alias("c")
-            ).repartition("source")
+            ).repartition(_spread(deeper.sparkSession), "source")
             contrib = (
                 coef.join(edges, coef["w"] == edges["src"])
                 .groupBy("source", F.col("dst").alias("vertex"))
