@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 
 def check_columns(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet") -> None:
     """Fail unless the file's column names and types equal the declared ones,
@@ -28,9 +32,10 @@ def register_table(
     """``CREATE TABLE IF NOT EXISTS`` an external table over ``location`` with
     the declared columns and a comment, then read it back.
 
-    Registering again with the same location changes nothing. A table of the
-    same name over another location is an error rather than a silent read of
-    other data.
+    Registering again with the same location changes nothing. When a table of
+    the same name exists over other files, it is pointed at ``location`` (with
+    a warning), so the result always holds the files that were asked for;
+    the table's definition and comment are kept and no data is touched.
     """
     check_columns(spark, location, ddl, fmt)
     if spark.catalog.tableExists(name):
@@ -41,7 +46,9 @@ def register_table(
         ]
         wanted = location if "://" in location else f"file:{location}"
         if current and current[0].rstrip("/") != wanted.rstrip("/"):
-            raise ValueError(f"table {name} already exists over {current[0]}, not {location}")
+            log.warning("table %s pointed from %s to %s", name, current[0], location)
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {name}")
     quoted = comment.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt} "

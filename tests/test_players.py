@@ -48,8 +48,10 @@ def test_register_table_is_idempotent(spark):
     again = plan.register_player_table(spark, d, name="players_check")
     assert first.count() == again.count() == duck(d, "SELECT count(*) FROM players", ["players"])[0][0]
     assert spark.catalog.getTable("players_check").description
-    with pytest.raises(ValueError):
-        plan.register_player_table(spark, data_dir("sf0.01"), name="players_check")
+    # registering other files under the same name points the table at them
+    moved = plan.register_player_table(spark, data_dir("sf0.01"), name="players_check")
+    assert moved.count() == duck(data_dir("sf0.01"), "SELECT count(*) FROM players", ["players"])[0][0]
+    assert spark.catalog.getTable("players_check").description
 
 
 def test_rounding_halves_away_from_zero(spark):
