@@ -54,13 +54,16 @@ def _spread(spark) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def traversal_edges(adj: DataFrame, broadcast_limit: int = BROADCAST_EDGES) -> DataFrame:
+def traversal_edges(
+    adj: DataFrame, broadcast_limit: int = BROADCAST_EDGES, materialised: bool = False
+) -> DataFrame:
     """The adjacency list materialised once for the traversal loop and, when
     its counted size is within ``broadcast_limit``, marked for broadcast, so
     no level shuffles its frontier by vertex (where hub vertices would pile
     into one task). Checkpointed frames carry no size statistics, so the
-    planner cannot make this choice by itself."""
-    edges = cut_lineage(adj.select("src", "dst"))
+    planner cannot make this choice by itself. ``materialised`` says ``adj``
+    is already a checkpointed frame, so it is not written again."""
+    edges = adj.select("src", "dst") if materialised else cut_lineage(adj.select("src", "dst"))
     return F.broadcast(edges) if edges.count() <= broadcast_limit else edges
 
 
@@ -230,11 +233,12 @@ def reach_counts(vertices: DataFrame, adj: DataFrame, n: int, max_states: int =
     bit ``v % 64`` of word ``v // 64``; a vertex's frontier for one word is a
     64-bit mask, a level is a join with the adjacency list and a ``bit_or``
     per (word, vertex), masked by the last two frontiers. The state is
-    n * n / 64 rows instead of n * n.
+    n * n / 64 rows instead of n * n. ``adj`` is the checkpointed integer
+    adjacency from :func:`encode_graph`.
     """
     words = max(1, math.ceil(n / WORD_BITS))
     batches = max(1, math.ceil(words * max(n, 1) / max_states))
-    edges = traversal_edges(adj)
+    edges = traversal_edges(adj, materialised=True)
     results = []
     for b in range(batches):
         start = vertices.select(
@@ -318,7 +322,7 @@ def betweenness(
     n = vertices.count()
     sources = (pivots if pivots is not None else vertices).select(F.col("id").alias("source"))
     k = sources.count() if pivots is not None else n
-    edges = traversal_edges(adj)
+    edges = traversal_edges(adj, materialised=True)
     parts = []
     for batch in _source_batches(sources, k, n, max_states):
         deps = dependencies(bfs_levels(adj, batch, edges=edges), adj, edges=edges)
