@@ -48,6 +48,7 @@ def _split_table(spark, d, table, folder, parts=4):
         ("flights", jobs.stream_weekday_delay_profile, flights.weekday_delay_report),
         ("player_cells", jobs.stream_cell_upsert, cells.cell_put),
         ("transfers", jobs.stream_transfer_pair_flow, transfers.gender_pair_transfer_report),
+        ("news", jobs.stream_news_word_count, news.word_count),
     ],
 )
 def test_restart_neither_loses_nor_repeats(spark, tmp_dir, table, stream, batch):
@@ -94,3 +95,24 @@ def test_snapshot_then_more_batches(spark, tmp_dir):
     assert_rows_equal(final, _rows(cells.cell_put(spark, d)))
     snap_then_batches = current(spark, os.path.join(work, "table"), keys, values, schema)
     assert_rows_equal(_rows(snap_then_batches.select(*keys, *values)), _rows(cells.cell_put(spark, d)))
+
+
+def test_hourly_restart_with_late_files(spark, tmp_dir):
+    from tests.conftest import duck
+
+    d = data_dir(SCALE)
+    staging = os.path.join(tmp_dir, "staging")
+    # files cut by time: the later hours arrive first, the earlier ones last
+    ratings = load(spark, d, "ratings")
+    ratings.orderBy("ts").repartitionByRange(4, "ts").write.parquet(staging)
+    files = sorted(glob.glob(os.path.join(staging, "part-*.parquet")))
+    target = os.path.join(tmp_dir, "live", "ratings.parquet")
+    os.makedirs(target)
+    work = os.path.join(tmp_dir, "work")
+    for f in files[2:]:
+        shutil.copy(f, target)
+    jobs.stream_hourly_rating_counts(spark, os.path.join(tmp_dir, "live"), work_dir=work, max_files=1)
+    for f in files[:2]:
+        shutil.copy(f, target)
+    final = jobs.stream_hourly_rating_counts(spark, os.path.join(tmp_dir, "live"), work_dir=work, max_files=1)
+    assert_rows_equal(_rows(final), duck(d, jobs.HOURLY_RATING_COUNTS_SQL, ["ratings"]))
