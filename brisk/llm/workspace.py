@@ -40,7 +40,7 @@ class Workspace:
         """Write ``df`` as table ``name`` and return it as read back."""
         path = f"{self.root}/{name}"
         with _shuffle_cleanup(self.spark):
-            df.write.parquet(path)
+            df.write.option("compression", "zstd").parquet(path)
         self._made.append(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
