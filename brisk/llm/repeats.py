@@ -140,10 +140,12 @@ def _split(length: int, window: int):
     return task
 
 
-def _ranked(runs: DataFrame, *pair: str) -> DataFrame:
+def _ranked(work: Workspace, runs: DataFrame, name: str, *pair: str) -> DataFrame:
     """Rank runs by ``pair`` and keep those that share their rank with another
     run and of which at least one is still open. ``same`` tells that the bytes
-    around all of them are equal."""
+    around all of them are equal. The ranks are written first: Spark splits the
+    partition of a rank that very many runs share only if both sides of the
+    join are read as they are."""
     ranks = (
         runs.groupBy(*pair)
         .agg(
@@ -155,8 +157,10 @@ def _ranked(runs: DataFrame, *pair: str) -> DataFrame:
         .where("n > 1 and any_open")
         .select(*pair, F.xxhash64("first.id", "first.text_hash", "first.lo").alias("next_rank"), "same")
     )
-    kept = runs.drop("same").join(ranks, list(pair))
-    return kept.drop("rank").withColumnRenamed("next_rank", "rank")
+    kept = runs.drop("same").join(work.save(ranks, f"{name}_ranks"), list(pair))
+    kept = work.save(kept.drop("rank").withColumnRenamed("next_rank", "rank"), name)
+    work.drop(f"{name}_ranks")
+    return kept
 
 
 def _cut(length: int):
@@ -202,9 +206,9 @@ def repeated_starts(work: Workspace, texts: DataFrame, length: int) -> DataFrame
     found = None
     for level, window in enumerate(WINDOWS):
         runs = work.save(source.mapInArrow(_split(length, window), _RUNS), f"runs{level}")
-        half = work.save(_ranked(runs, "head"), f"half{level}")
+        half = _ranked(work, runs, f"half{level}", "head")
         work.drop(f"runs{level}")
-        full = work.save(_ranked(half, "rank", "tail"), f"full{level}")
+        full = _ranked(work, half, f"full{level}", "rank", "tail")
         work.drop(f"half{level}")
         mixed = full.where(~F.col("same"))
         classes = mixed.groupBy("rank", "around").agg(
