@@ -161,7 +161,7 @@ def _read(folder: str, with_data: bool):
         kind = pa.schema([
             *((n, pa.string()) for n in ("record_id", "record_type", "url", "refers_to")), ("payload_bytes", pa.int64()),
             ("chunk", pa.int32()), ("data", pa.binary()), ("read_bytes", pa.int64()), ("digest", pa.string()), ("last", pa.bool_()),
-        ])
+        ])
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 rows, size = [], 0
