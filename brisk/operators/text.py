@@ -55,22 +55,14 @@ def hashed_tf_idf(
     return out
 
 
-# Inputs up to this many rows get their distinct points counted before k-means.
-SMALL_INPUT = 100_000
-
-
 def kmeans(df: DataFrame, k: int, seed: int = 1, features: str = "features"):
-    """Euclidean k-means; returns the fitted model, or None when there are
-    fewer than two distinct points. k is capped at the number of distinct
-    points, since k-means cannot place more centres than that; the distinct
-    count (of 64-bit vector hashes) is only taken for small inputs, where it
-    can matter."""
-    n = df.count()
-    if n <= SMALL_INPUT:
-        n = df.select(F.xxhash64(features).alias("h")).distinct().count()
-    if n < 2:
+    """Euclidean k-means; returns the fitted model, or None for an empty input.
+    There cannot be more clusters than distinct points, and Spark's k-means
+    fails when asked for many more, so it gets no greater ``k``."""
+    points = df.select(F.xxhash64(features)).distinct().limit(k).count()
+    if not points:
         return None
-    return KMeans(k=min(k, n), seed=seed, featuresCol=features, predictionCol="cluster").fit(df)
+    return KMeans(k=max(2, points), seed=seed, featuresCol=features, predictionCol="cluster").fit(df)
 
 
 def assign_clusters(df: DataFrame, model) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brisk.functions.text import punctuation_tokens, whitespace_words
 from brisk.operators.sampling import sample_by_key
-from brisk.operators.text import assign_clusters, hashed_tf_idf, kmeans, term_frequency, tf_idf, word_counts
+from brisk.operators.text import hashed_tf_idf, kmeans, term_frequency, tf_idf, word_counts
 from brisk.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -52,35 +52,34 @@ def news_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return tf_idf(term_frequency(docs, "_c0", "tokens"), "_c0", n)
 
 
-def clustered_news(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 1, normalize: bool = False):
-    """Fit k-means on a seeded 90% of articles' hashed TF-IDF vectors (k is
-    capped at the number of training articles).
-
-    Returns (model, training documents with their ``cluster``, training rows)."""
+def clustered_news(
+    spark: SparkSession, data_dir: str, k: int = 20, seed: int = 1, normalize: bool = False
+) -> tuple[list[int], float]:
+    """Fit k-means on a seeded 90% of articles' hashed TF-IDF vectors. Returns
+    the articles in each cluster and the within-cluster sum of squares, both
+    read while the vectors are cached."""
     news = load(spark, data_dir, "news").where(F.col("content").isNotNull())
     docs = news.select("_c0", punctuation_tokens("content").alias("tokens"))
     features = hashed_tf_idf(docs, "tokens", HASH_SLOTS, normalize=normalize)
     train = sample_by_key(features, 0.9, CLUSTER_SPLIT_SEED, ["_c0"]).persist()
     model = kmeans(train, k, seed)
+    sizes = [int(n) for n in model.summary.clusterSizes] if model else []
+    cost = max(0.0, float(model.summary.trainingCost)) if model else 0.0
     train.unpersist()
-    return model, assign_clusters(train, model), train
+    return sizes, cost
 
 
 def news_clustering(spark: SparkSession, data_dir: str, k: int = 20, normalize: bool = False) -> DataFrame:
     """Training articles per k-means cluster of their TF-IDF vectors (scaled to
     unit length when ``normalize``)."""
-    _, assigned, _ = clustered_news(spark, data_dir, k, normalize=normalize)
-    return assigned.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
-        F.count(F.lit(1)).alias("articles")
-    )
+    sizes, _ = clustered_news(spark, data_dir, k, normalize=normalize)
+    return spark.createDataFrame([(i, n) for i, n in enumerate(sizes) if n], "cluster int, articles long")
 
 
 def news_cluster_cost(spark: SparkSession, data_dir: str, k: int = 20, normalize: bool = False) -> DataFrame:
     """Within-cluster sum of squared distances of the news clustering."""
-    model, _, train = clustered_news(spark, data_dir, k, normalize=normalize)
-    cost = float(model.summary.trainingCost) if model is not None else 0.0
-    docs = train.count()
-    return spark.createDataFrame([(int(k), docs, cost)], "k int, documents long, cost double")
+    sizes, cost = clustered_news(spark, data_dir, k, normalize=normalize)
+    return spark.createDataFrame([(int(k), sum(sizes), cost)], "k int, documents long, cost double")
 
 
 # DuckDB statement over a view named ``news``.

@@ -64,8 +64,7 @@ def wiki_cluster_then_classify(
     """Cluster a seeded sample of revisions by TF-IDF (k-means), then learn the
     cluster labels with a tree and a forest on a 90/10 split; errors per model.
 
-    k-means asks for at most as many clusters as there are sampled documents
-    (a single document is cluster 0). With no training documents every test
+    In a tiny sample some clusters stay empty. With no training documents every test
     document counts as an error; with no test documents both totals are 0 and
     accuracy is NULL.
     """
@@ -76,23 +75,19 @@ def wiki_cluster_then_classify(
     train, test = split_by_key(labelled, [0.9, 0.1], SPLIT_SEED, REVISION)
     train = train.persist()
     can_fit = train.limit(1).count() > 0
-    results = None
+    results = []
     for name, estimator in [("tree", decision_tree(10, 100)), ("forest", random_forest(5, 10, 100))]:
         if can_fit:
             scored = estimator.fit(train).transform(test)
         else:
             scored = test.withColumn("prediction", F.lit(-1.0))
-        summary = scored.agg(
-            F.count_if(F.col("label") != F.col("prediction")).alias("errors"),
-            F.count(F.lit(1)).alias("total"),
-        ).select(
-            F.lit(name).alias("model"), "errors", "total",
-            (F.lit(1.0) - F.try_divide(F.col("errors"), F.col("total"))).alias("accuracy"),
-        )
-        results = summary if results is None else results.unionByName(summary)
+        errors, total = scored.agg(
+            F.count_if(F.col("label") != F.col("prediction")), F.count(F.lit(1))
+        ).first()
+        results.append((name, errors, total, 1 - errors / total if total else None))
     train.unpersist()
     features.unpersist()
-    return results
+    return spark.createDataFrame(results, "model string, errors long, total long, accuracy double")
 
 
 # DuckDB statements over a view named ``wiki_pages``.

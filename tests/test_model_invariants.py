@@ -67,7 +67,8 @@ def test_kmeans_with_fewer_points_than_k(spark):
     model = kmeans(df, 5, seed=1)
     assert len(model.clusterCenters()) == 2
     single = spark.createDataFrame([(Vectors.dense([1.0]),)], ["features"])
-    assert kmeans(single, 5) is None
+    assert len(kmeans(single, 5).clusterCenters()) == 1
+    assert kmeans(single.limit(0), 5) is None
     assert assign_clusters(single, None).collect()[0].cluster == 0
 
 
