@@ -336,17 +336,28 @@ def betweenness(
     return decode(out, mapping).select("id", "betweenness")
 
 
-def seeded_pivots(vertices: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """A repeatable sample of vertices to use as betweenness pivots."""
-    return vertices.where(unit_hash(seed, "id") < F.lit(fraction)).select("id")
+def seeded_pivots(vertices: DataFrame, count: int, seed: int) -> DataFrame:
+    """A repeatable sample of ``count`` vertices (all, if there are fewer) to
+    use as betweenness pivots. The work of an estimate then grows with the
+    graph, not with its square."""
+    return vertices.select("id").orderBy(unit_hash(seed, "id"), "id").limit(count)
 
 
 def ego(vertices: DataFrame, adj: DataFrame, center: str, radius: int) -> DataFrame:
     """Vertices within ``radius`` hops of ``center`` with their ``hops``; an
-    unknown center gives no rows."""
-    sources = vertices.where(F.col("id") == F.lit(center)).select(F.col("id").alias("source"))
-    levels = bfs_levels(adj, sources, max_depth=radius)
-    return with_distance(levels).select(F.col("vertex").alias("id"), F.col("dist").cast("int").alias("hops"))
+    unknown center gives no rows. Each hop joins the last one's vertices,
+    spread over all tasks, with the adjacency list."""
+    edges = traversal_edges(adj)
+    level = cut_lineage(vertices.where(F.col("id") == F.lit(center)).select("id", F.lit(0).alias("hops")))
+    found = level
+    for hop in range(1, radius + 1):
+        frontier = level.repartition(_spread(level.sparkSession), "id")
+        reached = frontier.join(edges, frontier["id"] == edges["src"]).select(F.col("dst").alias("id")).distinct()
+        seen = found.select("id", F.lit(True).alias("_seen"))
+        level = reached.join(seen, "id", "left").where(F.col("_seen").isNull()).select("id", F.lit(hop).alias("hops"))
+        level = cut_lineage(level)
+        found = found.unionByName(level)
+    return found
 
 
 def induced_pairs(pairs: DataFrame, ids: DataFrame) -> DataFrame:

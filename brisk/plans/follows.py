@@ -13,6 +13,8 @@ from brisk.sources.tables import load
 
 HEADER = "source_id"  # a field holding this text marks a repeated header line
 PIVOT_SEED = 31
+# Accounts whose shortest paths the sampled betweenness follows.
+PIVOTS = 256
 
 
 def follow_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +72,13 @@ def follow_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_betweenness_sampled(
-    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = PIVOT_SEED
+    spark: SparkSession, data_dir: str, pivots: int = PIVOTS, seed: int = PIVOT_SEED
 ) -> DataFrame:
-    """Betweenness estimated from the shortest paths of a seeded ``fraction``
-    of accounts (pivots), scaled by n / pivots."""
+    """Betweenness estimated from the shortest paths of ``pivots`` accounts
+    chosen by a seeded hash, scaled by n / pivots."""
     vertices, adj = _graph(spark, data_dir)
-    pivots = graph.seeded_pivots(vertices, fraction, seed)
-    return graph.betweenness(vertices, adj, pivots=pivots).select(
+    chosen = graph.seeded_pivots(vertices, pivots, seed)
+    return graph.betweenness(vertices, adj, pivots=chosen).select(
         F.col("id").alias("vertex_id"), "betweenness"
     )
 

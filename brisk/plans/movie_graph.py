@@ -170,7 +170,11 @@ def _central_directors(spark: SparkSession, data_dir: str, center: str, radius:
     scored = scores.join(directors, scores["id"] == directors["vertex_id"]).select(
         "measure", "vertex_id", F.col("source_id").alias("person_id"), "score", "name"
     )
-    return arg_max(scored, "score", "vertex_id", group=["measure"], payload=["person_id", "name"])
+    # scores are sums of doubles in no fixed order, so equal ones can differ in
+    # their last digits; twelve digits decide before the id does
+    scored = scored.withColumn("rounded", F.format_string("%.11e", "score").cast("double"))
+    best = arg_max(scored, "rounded", "vertex_id", group=["measure"], payload=["person_id", "score", "name"])
+    return best.drop("rounded")
 
 
 def most_central_directors(

@@ -126,10 +126,18 @@ def test_follow_centralities_match_brute_force(spark, scale):
 def test_sampled_betweenness_is_close(spark):
     d = data_dir("sf0.001")
     exact = {r.vertex_id: r.betweenness for r in follows.follow_betweenness(spark, d).collect()}
-    est = {r.vertex_id: r.betweenness for r in follows.follow_betweenness_sampled(spark, d, fraction=0.5).collect()}
+    est = {r.vertex_id: r.betweenness for r in follows.follow_betweenness_sampled(spark, d, pivots=len(exact) // 2).collect()}
     assert set(est) == set(exact)
-    top = max(exact, key=exact.get)
-    assert est[top] > 0
+    # with half of the accounts as pivots the scores are off by under 30% in all
+    assert sum(abs(est[v] - exact[v]) for v in exact) < 0.3 * sum(exact.values())
+
+
+def test_sampled_betweenness_of_a_small_graph_is_exact(spark):
+    """A graph smaller than the number of pivots uses every vertex."""
+    pairs = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "a string, b string")
+    vertices, adj = graph.endpoints(pairs), graph.adjacency(pairs)
+    got = {r.id: r.betweenness for r in graph.betweenness(vertices, adj, graph.seeded_pivots(vertices, 256, 1)).collect()}
+    assert got == pytest.approx({"a": 0, "b": 2 / 3, "c": 2 / 3, "d": 0})
 
 
 @pytest.mark.parametrize("scale", SCALES)
