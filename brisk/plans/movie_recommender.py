@@ -4,21 +4,19 @@ alternating least squares, per-user top-k with titles, and a tuning grid."""
 from __future__ import annotations
 
 import itertools
-import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisk.functions.keys import unit_hash_sql
+from brisk.operators.encode import dense_index
 from brisk.operators.recommend import als, top_items, top_items_all
 from brisk.operators.sampling import split_part
 from brisk.session import ensure_checkpoint_dir
 from brisk.sources.tables import load
 
-log = logging.getLogger(__name__)
 
 SPLIT_SEED = 80
 PARTS = ["train", "validation", "test"]
@@ -49,16 +47,22 @@ def rating_part_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return part_sizes(rating_parts(spark, data_dir))
 
 
-def explicit_model(
-    spark: SparkSession, data_dir: str, rank: int = 8, max_iter: int = 15, reg: float = 0.2
-):
-    """ALS on the training part. Returns (model, parts)."""
+def indexed_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The tagged ratings with dense ``user`` and ``movie`` numbers, since the
+    factorisation takes only ids that fit an int, and both mappings."""
     parts = rating_parts(spark, data_dir)
+    users, movies = dense_index(parts, "user_id", "user"), dense_index(parts, "movie_id", "movie")
+    return parts.join(users, "user_id").join(movies, "movie_id"), users, movies
+
+
+def explicit_model(spark: SparkSession, data_dir: str, rank: int = 8, max_iter: int = 15, reg: float = 0.2):
+    """ALS on the training part. Returns (model, parts, users, movies)."""
+    parts, users, movies = indexed_parts(spark, data_dir)
     train = parts.where(F.col("part") == "train").persist()
     ensure_checkpoint_dir(spark)
-    model = als("user_id", "movie_id", "rating", rank, max_iter, reg).fit(train)
+    model = als("user", "movie", "rating", rank, max_iter, reg).fit(train)
     train.unpersist()
-    return model, parts
+    return model, parts, users, movies
 
 
 def movie_recommendations(
@@ -71,65 +75,70 @@ def movie_recommendations(
     """Each listed user's ``k`` best movies by predicted rating, with titles
     (default user: the smallest user id). Movies the user already rated are
     included unless ``exclude_rated``."""
-    model, parts = explicit_model(spark, data_dir)
+    model, parts, user_index, movie_index = explicit_model(spark, data_dir)
     if users is None:
         wanted = load(spark, data_dir, "ratings").agg(F.min("user_id").alias("user_id"))
     else:
         wanted = spark.createDataFrame([(int(u),) for u in users], "user_id bigint")
-    rated = parts.select("user_id", "movie_id") if exclude_rated else None
-    recs = top_items(model, wanted, k, exclude=rated)
+    rated = parts.select("user", "movie") if exclude_rated else None
+    recs = top_items(model, wanted.join(user_index, "user_id"), k, exclude=rated)
     titles = load(spark, data_dir, "movies").select("movie_id", "title")
-    return recs.join(titles, "movie_id", "left").select(
-        F.col("user_id").cast("bigint"), "rank", F.col("movie_id").cast("bigint"), "title", "score"
-    )
+    named = recs.join(user_index, "user").join(movie_index, "movie").join(titles, "movie_id", "left")
+    return named.select("user_id", "rank", "movie_id", "title", "score")
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single best movie for every training user."""
-    model, _ = explicit_model(spark, data_dir)
-    return top_items_all(model, 1).select(
-        F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "score"
-    )
+    model, _, users, movies = explicit_model(spark, data_dir)
+    return top_items_all(model, 1).join(users, "user").join(movies, "movie").select("user_id", "movie_id", "score")
 
 
-def _rmse(model, rows: DataFrame) -> float:
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
-    return float(evaluator.evaluate(model.transform(rows)))
+def _rmse(model, rows: DataFrame) -> tuple[int, float | None]:
+    """Rows whose user and movie the model knows, and the root mean squared
+    error over them (None without any)."""
+    square = F.pow(F.col("rating") - F.col("prediction"), 2)
+    return tuple(model.transform(rows).agg(F.count(F.lit(1)), F.sqrt(F.avg(square))).first())
 
 
-def tune_als(
+def tuned_als(
     spark: SparkSession,
     data_dir: str,
     ranks: Sequence[int] = (8, 12),
     regs: Sequence[float] = (0.1, 10.0),
     iterations: Sequence[int] = (10, 20),
-) -> DataFrame:
-    """Validation RMSE of every grid combination; ``best`` marks the smallest
-    (ties to smaller rank, reg, iterations). The best model's test RMSE is
-    logged."""
-    parts = rating_parts(spark, data_dir).persist()
-    train = parts.where(F.col("part") == "train")
-    validation = parts.where(F.col("part") == "validation")
-    results = []
-    models = {}
+) -> tuple[DataFrame, DataFrame]:
+    """Validation RMSE of every grid combination, where ``best`` marks the
+    smallest (ties to smaller rank, reg, iterations), and the test RMSE of the
+    best one."""
+    parts = indexed_parts(spark, data_dir)[0].persist()
+    train, validation, test = (parts.where(F.col("part") == p) for p in PARTS)
+    results, models = [], {}
     ensure_checkpoint_dir(spark)
     for rank, reg, iters in itertools.product(ranks, regs, iterations):
-        model = als("user_id", "movie_id", "rating", rank, iters, reg).fit(train)
-        rmse = _rmse(model, validation)
-        results.append((int(rank), float(reg), int(iters), rmse))
-        models[(rank, reg, iters)] = model
-    finite = [r for r in results if math.isfinite(r[3])]
-    best = min(finite, key=lambda r: (r[3], r[0], r[1], r[2])) if finite else None
-    if best is not None:
-        test_rmse = _rmse(models[best[:3]], parts.where(F.col("part") == "test"))
-        log.info("best ALS %s: validation %.6f, test %.6f", best[:3], best[3], test_rmse)
+        model = als("user", "movie", "rating", rank, iters, reg).fit(train)
+        results.append((int(rank), float(reg), int(iters), _rmse(model, validation)[1]))
+        models[results[-1][:3]] = model
+    finite = [r for r in results if r[3] is not None and math.isfinite(r[3])]
+    best = min(finite, key=lambda r: (r[3], r[0], r[1], r[2]))[:3] if finite else None
+    tested = [(*best, *_rmse(models[best], test))] if best else []
     parts.unpersist()
-    rows = [(*r, best is not None and r[:3] == best[:3]) for r in results]
-    return spark.createDataFrame(
-        rows, "rank int, reg double, iterations int, validation_rmse double, best boolean"
+    grid = "rank int, reg double, iterations int, "
+    return (
+        spark.createDataFrame([(*r, r[:3] == best) for r in results], grid + "validation_rmse double, best boolean"),
+        spark.createDataFrame(tested, grid + "test_rows bigint, test_rmse double"),
     )
 
 
+def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of every combination of the tuning grid."""
+    return tuned_als(spark, data_dir)[0]
+
+
+def tune_als_test_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the combination that tuning finds best."""
+    return tuned_als(spark, data_dir)[1]
+
+
 _PART_HASH = unit_hash_sql(SPLIT_SEED, "user_id", "movie_id", "ts", "rating")
 # DuckDB statement over a view named ``ratings``.
 RATING_PART_SIZES_SQL = f"""

@@ -3,21 +3,19 @@ implicit-feedback recommender."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisk.functions.keys import unit_hash_sql
 from brisk.operators.encode import dense_index
-from brisk.operators.evaluate import join_predictions, mean_squared_error
+from brisk.operators.evaluate import mean_squared_error
 from brisk.operators.recommend import als, top_items
 from brisk.operators.sampling import sample_by_key
 from brisk.session import ensure_checkpoint_dir
 from brisk.sources.tables import load
 
-log = logging.getLogger(__name__)
 
 SAMPLE_SEED = 10
 PAIR = ["user_sha1", "artist_id"]
@@ -115,15 +113,49 @@ def scored_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(actual)
 
 
+def artist_scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual total plays beside the predicted preference, for every pair of
+    plays whose listener and artist are both in training."""
+    return scored_plays(spark, data_dir).select(*PAIR, "plays", F.col("prediction").cast("double"))
+
+
 def play_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error between actual play totals and predicted preference
     over the pairs the model can score."""
-    scored = scored_plays(spark, data_dir)
-    actual = scored.select(*PAIR, "plays")
-    predicted = scored.select(*PAIR, "prediction")
-    return mean_squared_error(join_predictions(actual, predicted, PAIR), "plays", "prediction")
-
-
+    return mean_squared_error(scored_plays(spark, data_dir), "plays", "prediction")
+
+
+def similar_artists(spark: SparkSession, data_dir: str, k: int = 10, min_shared: int = 2) -> DataFrame:
+    """For every artist the ``k`` whose listeners overlap most with its own:
+    listeners in common over listeners of either, for artists with at least
+    ``min_shared`` in common. Pairs are formed within one listener's artists,
+    which are few, and counted before the shuffle, so a popular artist's
+    listeners never meet in one task."""
+    heard = _plays(spark, data_dir).where("artist_id IS NOT NULL AND user_sha1 IS NOT NULL").select(*PAIR).distinct()
+    sizes = heard.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
+    other = heard.select("user_sha1", F.col("artist_id").alias("similar_id"))
+    pairs = heard.join(other, "user_sha1").where("artist_id <> similar_id")
+    shared = pairs.groupBy("artist_id", "similar_id").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= min_shared)
+    both = shared.join(sizes, "artist_id").join(
+        sizes.select(F.col("artist_id").alias("similar_id"), F.col("listeners").alias("others")), "similar_id"
+    )
+    scored = both.withColumn("similarity", F.col("shared") / (F.col("listeners") + F.col("others") - F.col("shared")))
+    order = Window.partitionBy("artist_id").orderBy(F.desc("similarity"), F.desc("shared"), "similar_id")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("artist_id", "rank", "similar_id", "shared", "similarity")
+
+
+SIMILAR_ARTISTS_SQL = """
+WITH h AS (SELECT DISTINCT user_sha1, artist_id FROM plays WHERE artist_id IS NOT NULL AND user_sha1 IS NOT NULL),
+     n AS (SELECT artist_id, count(*) AS n FROM h GROUP BY 1),
+     s AS (SELECT a.artist_id, b.artist_id AS similar_id, count(*) AS shared
+           FROM h a JOIN h b USING (user_sha1) WHERE a.artist_id <> b.artist_id GROUP BY 1, 2 HAVING count(*) >= 2),
+     r AS (SELECT s.*, shared / (x.n + y.n - shared) AS similarity
+           FROM s JOIN n x ON x.artist_id = s.artist_id JOIN n y ON y.artist_id = s.similar_id)
+SELECT artist_id, CAST(row_number() OVER w AS INTEGER) AS rank, similar_id, shared, similarity FROM r
+WINDOW w AS (PARTITION BY artist_id ORDER BY similarity DESC, shared DESC, similar_id)
+QUALIFY row_number() OVER w <= 10
+"""
 # DuckDB statements over a view named ``plays``.
 SAMPLE_PLAYS_SQL = f"""
 SELECT * FROM plays WHERE {unit_hash_sql(SAMPLE_SEED, 'user_sha1', 'artist_id')} < 0.1
