@@ -6,22 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain, unsigned decimal number: digits, optionally a point and digits.
-PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
 # A strict money amount: '$', digits, and at most two decimals.
-STRICT_DOLLARS = r"^\$[0-9]+(\.[0-9]{1,2})?$"
+STRICT_DOLLARS = r"^\$[0-9]+(\.[0-9]{1,2})?\z"
 
 MONEY = "decimal(18,2)"
+# Amounts before any rounding.
+EXACT = "decimal(28,10)"
 
 
 def amount_after_prefix(col: Column | str) -> Column:
-    """The text after the first character as ``decimal(18,2)``, else NULL.
+    """The text after the first character as an exact decimal, else NULL.
 
     ``'$1,234.56'``, ``'N/A'``, ``'-$5.00'`` and ``''`` are not plain numbers and
-    give NULL. Amounts with more than two decimals are rounded half up to cents.
+    give NULL. Up to ten decimals are kept.
     """
     c = F.col(col) if isinstance(col, str) else col
     rest = F.substring(c, 2, 1 << 30)
-    return F.when(rest.rlike(PLAIN_NUMBER), rest.try_cast(MONEY))
+    return F.when(rest.rlike(PLAIN_NUMBER), rest.try_cast(EXACT))
 
 
 def strict_dollars(col: Column | str) -> Column:
@@ -31,12 +33,13 @@ def strict_dollars(col: Column | str) -> Column:
 
 
 def rounded_mean_cents(total: Column, count: Column) -> Column:
-    """Exact mean of non-negative cent amounts, rounded half up, as money.
+    """Exact mean of non-negative amounts, rounded half up to cents, as money.
 
     ``total`` is the exact decimal sum and ``count`` the number of summed
-    values. The division is done in integers, so there is no intermediate
-    rounding: floor((2 * 100 * total + count) / (2 * count)) cents.
+    values. With both in units of 10**-10, the division is one of whole
+    numbers, so nothing is rounded before: (2 * total + count) div (2 * count).
     """
-    cents = (total * F.lit(200) + count).cast("decimal(38,2)")
-    mean_cents = F.when(count > 0, F.floor(cents / (count * F.lit(2))))
+    units = (total.cast("decimal(38,10)") * F.lit(10**10).cast("decimal(11,0)")).cast("decimal(38,0)")
+    per_cent = count.cast("decimal(19,0)") * F.lit(10**8).cast("decimal(9,0)")
+    mean_cents = F.when(count > 0, F.call_function("div", units * 2 + per_cent, per_cent * 2))
     return (mean_cents.cast("decimal(20,0)") / F.lit(100)).cast(MONEY)

@@ -14,8 +14,8 @@ RAW_COLUMNS = [
     "index", "id_from", "id_to", "username_from", "username_to",
     "gender_from", "gender_to", "date", "amount",
 ]
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def transfer_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,23 +32,18 @@ def register_table(
     """``CREATE TABLE IF NOT EXISTS`` an external table over ``location`` with
     the declared columns and a comment, then read it back.
 
-    Registering again with the same location changes nothing. When a table of
-    the same name exists over other files, it is pointed at ``location`` (with
-    a warning), so the result always holds the files that were asked for;
-    the table's definition and comment are kept and no data is touched.
+    A table that exists under the name is never changed. If it lies over other
+    files, a warning is logged and the files at ``location`` are returned as
+    they are, so the result always holds what was asked for.
     """
     check_columns(spark, location, ddl, fmt)
     if spark.catalog.tableExists(name):
-        current = [
-            r.data_type
-            for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-            if r.col_name == "Location"
-        ]
-        wanted = location if "://" in location else f"file:{location}"
-        if current and current[0].rstrip("/") != wanted.rstrip("/"):
-            log.warning("table %s pointed from %s to %s", name, current[0], location)
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            spark.sql(f"REFRESH TABLE {name}")
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        current = next((r.data_type for r in described if r.col_name == "Location"), "")
+        wanted = location if ":/" in location else f"file:{location}"
+        if current.replace(":///", ":/").rstrip("/") != wanted.replace(":///", ":/").rstrip("/"):
+            log.warning("table %s lies over %s; reading %s without it", name, current, location)
+            return spark.read.format(fmt).schema(ddl).load(location)
     quoted = comment.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt} "

@@ -48,10 +48,13 @@ def test_register_table_is_idempotent(spark):
     again = plan.register_player_table(spark, d, name="players_check")
     assert first.count() == again.count() == duck(d, "SELECT count(*) FROM players", ["players"])[0][0]
     assert spark.catalog.getTable("players_check").description
-    # registering other files under the same name points the table at them
+    # other files under the same name are read, and the table stays as it is
+    described = lambda: spark.sql("DESCRIBE TABLE EXTENDED players_check").where("col_name = 'Location'").first()[1]
+    location = described()
     moved = plan.register_player_table(spark, data_dir("sf0.01"), name="players_check")
     assert moved.count() == duck(data_dir("sf0.01"), "SELECT count(*) FROM players", ["players"])[0][0]
-    assert spark.catalog.getTable("players_check").description
+    assert described() == location
+    assert spark.table("players_check").count() == first.count()
 
 
 def test_rounding_halves_away_from_zero(spark):

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from brisk.functions.money import amount_after_prefix
+from brisk.functions.money import amount_after_prefix, rounded_mean_cents
 from brisk.operators.aggregate import bucket_histogram, pair_flow
 from brisk.plans import transfers as plan
 from tests.conftest import assert_matches_sql, data_dir
@@ -44,6 +44,15 @@ def test_pair_mean_rounds_half_up(spark):
     assert got == {"a": (2, Decimal("2.25")), "b": (2, Decimal("0.01")), "c": (1, None)}
 
 
+def test_long_means_and_fractions_of_cents_are_exact(spark):
+    """Nothing is rounded before the mean is: 10000.00 over two million rows
+    is below half a cent, and 9999.999 is below 10000."""
+    sums = spark.sql("SELECT CAST(10000 AS DECIMAL(38,10)) AS total, 2000001L AS n")
+    assert sums.select(rounded_mean_cents(F.col("total"), F.col("n"))).first()[0] == Decimal("0.00")
+    amounts = spark.createDataFrame([("$9999.999",), ("$5\n",)], "amount string").select(amount_after_prefix("amount").alias("amount"))
+    assert [tuple(r) for r in bucket_histogram(amounts, "amount", 10000).collect()] == [(10000, 1)]
+
+
 def test_histogram_upper_bounds(spark):
     df = spark.createDataFrame(
         [(Decimal(x),) for x in ["0", "9999.99", "10000", "269999.99"]], "amount decimal(18,2)"
