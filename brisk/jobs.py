@@ -43,6 +43,7 @@ from brisk.streaming import jobs as streams
 from brisk.streaming.common import compact
 from brisk.sources.files import read_delimited, tuple_line, write_lines, write_report
 from brisk.sources.tables import SCHEMAS, load
+from brisk.sources.wiki import read_wiki_dump
 
 log = logging.getLogger("brisk.jobs")
 
@@ -113,7 +114,7 @@ def word_count(spark, args):
 
 
 def wiki_text_extraction(spark, args):
-    pages = load(spark, args.input, "wiki_pages")
+    pages = read_wiki_dump(spark, args.wiki_dump) if args.wiki_dump else load(spark, args.input, "wiki_pages")
     write_lines(wiki.extracted_revisions(pages), F.col("content"), f"{args.output}/text")
     skipped = wiki.skipped_revisions(pages).collect()[0]["skipped"]
     log.info("skipped %d revisions without text", skipped)
@@ -144,6 +145,10 @@ def artist_recommendations(spark, args):
     _parquet(plays.scored_plays(spark, args.input).select(*plays.PAIR, "plays", "prediction"), f"{args.output}/scored")
 
 
+def similar_artists(spark, args):
+    _parquet(plays.similar_artists(spark, args.input), args.output)
+
+
 def attrition_tree(spark, args):
     employees = staff.employees(spark, args.input)
     _parquet(employees.groupBy("department").count(), f"{args.output}/departments")
@@ -172,17 +177,19 @@ def wiki_cluster_then_classify(spark, args):
 
 
 def tune_als(spark, args):
-    _parquet(movie_recommender.tune_als(spark, args.input), args.output)
+    grid, test_error = movie_recommender.tuned_als(spark, args.input)
+    _parquet(grid, f"{args.output}/grid")
+    _parquet(test_error, f"{args.output}/test_error")
 
 
-def _stream_job(run, keys, values, schema):
+def _stream_job(run, keys, values, schema, **order):
     """A stream job: process all input present in ``--input`` (resuming from
     the progress saved under ``--output``), then snapshot the current table."""
 
     def job(spark, args):
         max_files = int(args.max_files) if args.max_files else None
         run(spark, args.input, work_dir=args.output, max_files=max_files)
-        covered = compact(spark, f"{args.output}/table", keys, values, schema)
+        covered = compact(spark, f"{args.output}/table", keys, values, schema, **order)
         log.info("snapshot covers batches up to %s", covered)
 
     return job
@@ -197,11 +204,12 @@ JOBS: dict[str, Callable] = {
     ),
     "stream_transfer_pair_flow": _stream_job(
         streams.stream_transfer_pair_flow, ["pair"], ["transfers", "amount_sum", "amount_n"],
-        "pair string, transfers bigint, amount_sum decimal(28,2), amount_n bigint",
+        "pair string, transfers bigint, amount_sum decimal(38,10), amount_n bigint",
     ),
     "stream_cell_upsert": _stream_job(
         streams.stream_cell_upsert, ["row_key", "family", "qualifier"], ["ts", "seq", "value"],
         "row_key string, family string, qualifier string, ts bigint, seq bigint, value string",
+        order=["ts", "seq"],
     ),
     "stream_hourly_rating_counts": _stream_job(
         streams.stream_hourly_rating_counts, ["window_start"], ["ratings", "rating_sum", "rating_n"],
@@ -224,6 +232,7 @@ JOBS: dict[str, Callable] = {
     "movie_graph_report": movie_graph_report,
     "movie_recommendations": movie_recommendations,
     "artist_recommendations": artist_recommendations,
+    "similar_artists": similar_artists,
     "attrition_tree": attrition_tree,
     "compare_classifiers": compare_classifiers,
     "news_clustering": news_clustering,
@@ -238,6 +247,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     parser.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", required=True, help="output location, replaced if present")
     parser.add_argument("--flights-csv", help="raw on-time CSV files instead of the flights table")
+    parser.add_argument("--wiki-dump", help="MediaWiki export files instead of the wiki_pages table")
     parser.add_argument("--table", help="existing cell table to merge writes into (cell_put)")
     parser.add_argument("--users", help="comma-separated user ids for recommendations")
     parser.add_argument("--center", help="ego-graph centre vertex (movie_graph_report)")

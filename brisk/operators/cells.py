@@ -61,8 +61,10 @@ def current_cells(writes: DataFrame) -> DataFrame:
 
 def put(table: DataFrame, puts: DataFrame) -> DataFrame:
     """Upsert ``puts`` into ``table``, cell by cell: new keys create rows, other
-    cells keep their values and timestamps, and an older write loses."""
-    return current_cells(table.select(*CELL_COLUMNS).unionByName(puts.select(*CELL_COLUMNS)))
+    cells keep their values and timestamps, and an older write loses. Bulk-loaded
+    cells have no ``seq``; it then counts as NULL, below every write's."""
+    both = [df if "seq" in df.columns else df.withColumn("seq", F.lit(None).cast("bigint")) for df in (table, puts)]
+    return current_cells(both[0].select(*CELL_COLUMNS).unionByName(both[1].select(*CELL_COLUMNS)))
 
 
 def families(cells: DataFrame) -> DataFrame:

@@ -36,6 +36,9 @@ def get_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # streaming state on disk instead of in memory; it can hold every word seen
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # let Spark remove checkpoint files of levels that are no longer referenced
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

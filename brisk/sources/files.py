@@ -97,7 +97,7 @@ def write_report(
     never for row-level data: everything goes through one writer task.
     """
     (
-        df.coalesce(1)
+        df.repartition(1)
         .sortWithinPartitions(*order_by)
         .write.mode("overwrite")
         .option("sep", sep)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +43,11 @@ def run_upserts(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ):
-    """Start the streaming aggregation ``updates`` in update mode.
+    """Start the streaming aggregation ``updates`` in update mode, or, with
+    ``reduce``, a stream without state of which each micro-batch is reduced by
+    itself.
 
     Every micro-batch's changed rows are written to their own folder
     ``_batch=<id>``, replacing it, so a batch replayed after a failure writes
@@ -53,10 +56,11 @@ def run_upserts(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+        rows = reduce(batch) if reduce else batch
+        rows.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
 
     writer = (
-        updates.writeStream.outputMode("update")
+        updates.writeStream.outputMode("append" if reduce else "update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
@@ -81,9 +85,11 @@ def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
 
 
 def current(
-    spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str
+    spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str,
+    order: Sequence[str] = (BATCH,),
 ) -> DataFrame:
-    """The table as of the last batch: each key's row from its latest batch.
+    """The table as of the last batch: each key's row from its latest batch, or
+    the greatest in ``order`` over all batches.
 
     Reads the newest snapshot (if any) and only the batches written after it,
     so the work does not grow with the number of batches once snapshots are
@@ -105,11 +111,12 @@ def current(
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p, allowMissingColumns=True)
-    return latest_per_key(rows, keys, [BATCH], values).drop(BATCH)
+    return latest_per_key(rows, keys, order, [v for v in values if v not in order]).select(*keys, *values)
 
 
 def compact(
-    spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str
+    spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str,
+    order: Sequence[str] = (BATCH,),
 ) -> int | None:
     """Write the current table as a snapshot covering every batch so far
     (``<output>_snapshots/upto=<batch>``); nothing is deleted. Returns the
@@ -120,14 +127,16 @@ def compact(
         return None
     if last is None or last == _latest_snapshot(spark, output):
         return None
-    table = current(spark, output, keys, values, schema)
+    table = current(spark, output, keys, values, schema, order)
     table.write.mode("overwrite").parquet(f"{_snapshot_root(output)}/upto={int(last)}")
     return int(last)
 
 
-def run_to_end(updates: DataFrame, output: str, checkpoint: str) -> None:
+def run_to_end(
+    updates: DataFrame, output: str, checkpoint: str, reduce: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Process all input available now, then return."""
-    query = run_upserts(updates, output, checkpoint, available_now=True)
+    query = run_upserts(updates, output, checkpoint, available_now=True, reduce=reduce)
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:

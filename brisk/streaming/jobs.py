@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from brisk.functions.money import amount_after_prefix, rounded_mean_cents
 from brisk.functions.text import whitespace_words
 from brisk.operators.aggregate import delay_counts, with_delay_percentages
-from brisk.operators.cells import CELL
+from brisk.operators.cells import CELL, current_cells
 from brisk.session import table_path
 from brisk.sources.files import drop_header_rows
 from brisk.sources.tables import SCHEMAS
@@ -72,7 +72,7 @@ def stream_transfer_pair_flow(
     run_to_end(transfer_flow_updates(_source(spark, data_dir, "transfers", max_files)), output, checkpoint)
     table = current(
         spark, output, ["pair"], ["transfers", "amount_sum", "amount_n"],
-        "pair string, transfers bigint, amount_sum decimal(28,2), amount_n bigint",
+        "pair string, transfers bigint, amount_sum decimal(38,10), amount_n bigint",
     )
     return table.select(
         "pair", "transfers", rounded_mean_cents(F.col("amount_sum"), F.col("amount_n")).alias("mean_amount")
@@ -81,23 +81,17 @@ def stream_transfer_pair_flow(
 
 # -- cell upsert ------------------------------------------------------------
 
-def cell_upsert_updates(writes: DataFrame) -> DataFrame:
-    """Current version per cell; a write older than the cell's current one
-    leaves the state unchanged, and replays are harmless (max is idempotent)."""
-    newest = F.max(F.struct("ts", "seq", "value")).alias("newest")
-    return writes.groupBy(*CELL).agg(newest).select(
-        *CELL, F.col("newest.ts").alias("ts"), F.col("newest.seq").alias("seq"), F.col("newest.value").alias("value")
-    )
-
-
 def stream_cell_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
+    """Current cells after all writes. The stream keeps no state: every batch
+    leaves its newest write of each cell, and the greatest (ts, seq) of all
+    batches is found on reading, so replays and late writes are harmless."""
     output, checkpoint = work_folders(spark, "cell-upsert", work_dir)
-    run_to_end(cell_upsert_updates(_source(spark, data_dir, "player_cells", max_files)), output, checkpoint)
+    run_to_end(_source(spark, data_dir, "player_cells", max_files), output, checkpoint, reduce=current_cells)
     return current(
         spark, output, CELL, ["ts", "seq", "value"],
-        "row_key string, family string, qualifier string, ts bigint, seq bigint, value string",
+        "row_key string, family string, qualifier string, ts bigint, seq bigint, value string", order=["ts", "seq"],
     ).select(*CELL, "ts", "seq", "value")
 
 

@@ -72,6 +72,31 @@ def test_cell_put_merges_into_existing_table(spark, tmp_dir):
     assert a == b
 
 
+def test_writes_merge_into_bulk_loaded_cells(spark, tmp_dir):
+    d = data_dir("sf0.001")
+    loaded, merged = os.path.join(tmp_dir, "loaded"), os.path.join(tmp_dir, "merged")
+    jobs.main(["load_player_cells", "--input", d, "--output", loaded], spark=spark)
+    jobs.main(["cell_put", "--input", d, "--output", merged, "--table", loaded], spark=spark)
+    # the load is the newest write of the cells that it has
+    cells = {(r.row_key, r.family, r.qualifier): r.value for r in spark.read.parquet(merged).collect()}
+    assert all(cells[r.row_key, r.family, r.qualifier] == r.value for r in spark.read.parquet(loaded).collect())
+    assert len(cells) > spark.read.parquet(loaded).count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["gender_pair_transfer_report", "transfer_amount_histogram", "latest_ratings", "follow_graph_max_degree",
+     "movie_recommendations", "artist_recommendations", "similar_artists", "news_clustering"],
+)
+def test_jobs_replace_earlier_output(spark, tmp_dir, job):
+    out = os.path.join(tmp_dir, job)
+    files = []
+    for _ in range(2):
+        jobs.main([job, "--input", data_dir("sf0.001"), "--output", out], spark=spark)
+        files.append(len(glob.glob(f"{out}/**/part-*", recursive=True)))
+    assert files[0] and files[1] <= 2 * files[0]
+
+
 def test_wiki_extraction_job(spark, tmp_dir):
     d = data_dir("odd")
     out = os.path.join(tmp_dir, "wiki")

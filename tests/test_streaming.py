@@ -86,14 +86,14 @@ def test_snapshot_then_more_batches(spark, tmp_dir):
     jobs.stream_cell_upsert(spark, live, work_dir=work, max_files=1)
     keys, values = ["row_key", "family", "qualifier"], ["ts", "seq", "value"]
     schema = "row_key string, family string, qualifier string, ts bigint, seq bigint, value string"
-    covered = compact(spark, os.path.join(work, "table"), keys, values, schema)
+    covered = compact(spark, os.path.join(work, "table"), keys, values, schema, order=["ts", "seq"])
     assert covered is not None
-    assert compact(spark, os.path.join(work, "table"), keys, values, schema) is None
+    assert compact(spark, os.path.join(work, "table"), keys, values, schema, order=["ts", "seq"]) is None
     for f in files[2:]:
         shutil.copy(f, target)
     final = _rows(jobs.stream_cell_upsert(spark, live, work_dir=work, max_files=1))
     assert_rows_equal(final, _rows(cells.cell_put(spark, d)))
-    snap_then_batches = current(spark, os.path.join(work, "table"), keys, values, schema)
+    snap_then_batches = current(spark, os.path.join(work, "table"), keys, values, schema, order=["ts", "seq"])
     assert_rows_equal(_rows(snap_then_batches.select(*keys, *values)), _rows(cells.cell_put(spark, d)))
 
 

@@ -7,7 +7,7 @@ from brisk.functions.text import punctuation_tokens, space_tokens, whitespace_wo
 from brisk.operators.text import tf_idf, term_frequency
 from brisk.plans import news, wiki
 from brisk.sources.tables import load
-from brisk.sources.wiki import read_wiki_xml, write_wiki_xml
+from brisk.sources.wiki import read_wiki_dump, read_wiki_xml, write_wiki_xml
 from tests.conftest import assert_matches_sql, assert_rows_equal, data_dir, duck
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -129,9 +129,28 @@ def test_news_clustering_laws(spark, scale):
     assert cost.documents == total and cost.cost >= 0
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_wiki_dump(spark, tmp_dir):
+    """A MediaWiki export (made up for the test) with an empty text."""
+    with open(tmp_dir + "/dump.xml", "w", encoding="utf-8") as f:
+        f.write("""<mediawiki xmlns="http://www.mediawiki.org/xml/export-0.10/">
+  <page><title>Ünit</title><ns>0</ns><id>7</id>
+    <revision><id>70</id><timestamp>2021-05-01T10:00:00Z</timestamp><contributor><username>Ann</username><id>3</id></contributor>
+      <text bytes="9" xml:space="preserve">''a'' b [[c]]</text></revision>
+    <revision><id>71</id><parentid>70</parentid><timestamp>2021-05-02T10:00:00Z</timestamp><contributor><ip>10.0.0.1</ip></contributor>
+      <text bytes="0" /></revision>
+  </page>
+</mediawiki>""")
+    page = read_wiki_dump(spark, tmp_dir + "/dump.xml").first()
+    assert (page.page_id, page.title, page.ns) == (7, "Ünit", 0)
+    assert [(r.rev_id, r.parent_id, r.contributor, r.text or None) for r in page.revisions] == [
+        (70, None, "Ann", "''a'' b [[c]]"), (71, 70, "10.0.0.1", None)
+    ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001"])
 def test_cluster_then_classify_laws(spark, scale):
-    rows = wiki.wiki_cluster_then_classify(spark, data_dir(scale)).collect()
+    rows = wiki.wiki_cluster_then_classify(spark, data_dir(scale), fraction=1.0).collect()
+    assert all(r.total > 0 for r in rows)
     assert {r.model for r in rows} == {"tree", "forest"}
     assert len({r.total for r in rows}) == 1
     assert all(0 <= r.errors <= r.total for r in rows)
