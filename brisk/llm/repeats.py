@@ -214,6 +214,7 @@ def repeated_starts(work: Workspace, texts: DataFrame, length: int) -> DataFrame
         classes = mixed.groupBy("rank", "around").agg(
             F.count(F.lit(1)).alias("n"), F.min(F.struct(*_KEY, "lo", "hi", "open")).alias("run")
         )
+        classes = work.save(classes, f"classes{level}")
         repeated = classes.where("n > 1").select("rank", "around")
         whole = full.where("same and open").unionByName(
             mixed.where("open").join(repeated, ["rank", "around"], "left_semi").select(*full.columns)
@@ -232,7 +233,7 @@ def repeated_starts(work: Workspace, texts: DataFrame, length: int) -> DataFrame
             source = work.save(cut, f"cut{level}")
             if level:
                 work.drop(f"cut{level - 1}")
-        work.drop(f"full{level}")
+        work.drop(f"full{level}", f"classes{level}")
     return found
 
 
