@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from brisk.functions.keys import unit_hash_sql
 from brisk.operators import evaluate
-from brisk.operators.encode import encode_categories, nominal
-from brisk.operators.models import assemble, decision_tree, linear_svm, random_forest
+from brisk.operators.encode import category_codes, encode_categories, nominal
+from brisk.operators.models import RULES, assemble, decision_tree, linear_svm, random_forest, tree_nodes
 from brisk.operators.sampling import downsample_class, split_by_key, split_part
 from brisk.sources.tables import load
 
@@ -99,6 +99,11 @@ def attrition_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return employees(spark, data_dir).groupBy("department").agg(F.count(F.lit(1)).alias("employees"))
 
 
+def complete_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees without a NULL feature, which the models are fitted on."""
+    return employees(spark, data_dir).dropna(subset=NUMERIC_FEATURES + FLAG_FEATURES + TEXT_FEATURES)
+
+
 def prepared_staff(
     spark: SparkSession,
     data_dir: str,
@@ -112,11 +117,12 @@ def prepared_staff(
     fifth of stayers, then a 70/30 split by id. With ``rebalance_test`` off,
     the split comes first and only the training part is rebalanced, so the
     test part keeps the natural class mix. Returns (train, test, arities)."""
-    staff = employees(spark, data_dir).dropna(subset=NUMERIC_FEATURES + FLAG_FEATURES + TEXT_FEATURES)
+    staff = complete_employees(spark, data_dir)
     coded, arities = encode_categories(staff, TEXT_FEATURES)
-    flags = [nominal(F.col(c).cast("double"), c + "_flag", 2) for c in FLAG_FEATURES]
-    coded = coded.select("*", *flags)
-    cols = NUMERIC_FEATURES + [c + "_flag" for c in FLAG_FEATURES] + [c + "_code" for c in TEXT_FEATURES]
+    # the assembler takes only doubles for categories
+    sets = {c: (c, 2) for c in FLAG_FEATURES} | {c: (c + "_code", arities[c]) for c in TEXT_FEATURES}
+    coded = coded.select("*", *[nominal(F.col(code).cast("double"), c + "_set", n) for c, (code, n) in sets.items()])
+    cols = NUMERIC_FEATURES + [c + "_set" for c in sets]
     data = assemble(coded, cols, label=LABEL)
     if rebalance_test:
         data = downsample_class(data, LABEL, "id", 0, keep, downsample_seed)
@@ -145,6 +151,18 @@ def attrition_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attrition_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of the fitted attrition tree. Node n has the children 2n, for
+    values up to the threshold or among the categories, and 2n + 1 for others."""
+    model, _ = attrition_tree_model(spark, data_dir)
+    names = NUMERIC_FEATURES + FLAG_FEATURES + TEXT_FEATURES
+    values = {c: ["0", "1"] for c in FLAG_FEATURES}
+    for c in TEXT_FEATURES:
+        codes, _ = category_codes(complete_employees(spark, data_dir), c)
+        values[c] = [r[c] for r in codes.orderBy("code").collect()]
+    return spark.createDataFrame(tree_nodes(model, names, values), RULES)
+
+
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tree, a forest and a linear SVM fitted on one shared split; test rows
     per (model, label, prediction)."""

@@ -119,3 +119,26 @@ def test_training_only_rebalance_keeps_test_mix(spark):
     _, test_all, _ = plan.prepared_staff(spark, d, rebalance_test=False)
     _, test_bal, _ = plan.prepared_staff(spark, d)
     assert test_all.where("label = 0").count() > test_bal.where("label = 0").count()
+
+
+def test_tree_rules_give_the_tree_predictions(spark):
+    d = data_dir("sf0.01")
+    rules = {r.node: r for r in plan.attrition_tree_rules(spark, d).collect()}
+    model, scored = plan.attrition_tree_model(spark, d)
+    assert set(rules) <= set(range(1, 1024)) and any(r.categories for r in rules.values())
+    hits = 0
+    for row in scored.collect():
+        node = 1
+        while rules[node].prediction is None:
+            rule, value = rules[node], row[rules[node].feature]
+            left = str(value) in rule.categories if rule.categories is not None else value <= rule.threshold
+            node = 2 * node + (not left)
+        assert rules[node].prediction == row.prediction
+        hits += row.prediction == row.label
+    assert hits
+
+
+def test_text_features_are_categories_of_the_models(spark):
+    train, _, arities = plan.prepared_staff(spark, data_dir("sf0.01"))
+    attributes = train.schema["features"].metadata["ml_attr"]["attrs"]
+    assert [a["num_vals"] for a in attributes["nominal"]] == [2, 2, arities["department"], arities["salary"]]
