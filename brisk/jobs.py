@@ -6,7 +6,8 @@ output location, replacing earlier output.
 ``DATA_DIR`` holds the input tables as ``<table>.parquet`` (a file or a
 folder of part files). The flight jobs also read the raw on-time CSV files
 with ``--flights-csv PATH`` (29 declared columns, no header, ``NA`` for
-NULL). Every job writes with overwrite semantics; reports whose size is
+NULL), and every batch job reads its tables from raw CSV files when they are
+named with ``--csv TABLE=PATH ...``. Every job writes with overwrite semantics; reports whose size is
 bounded by their keys are written as one ordered file, row-level outputs in
 parallel.
 """
@@ -26,9 +27,11 @@ from brisk.operators import cells as cell_ops
 from brisk.operators import evaluate
 from brisk.operators.aggregate import count_where, delay_profile
 from brisk.plans import (
+    arrivals,
     cells,
     flights,
     follows,
+    imports,
     movie_graph,
     movie_recommender,
     news,
@@ -38,7 +41,7 @@ from brisk.plans import (
     transfers,
     wiki,
 )
-from brisk.session import get_session
+from brisk.session import get_session, scratch_path
 from brisk.streaming import jobs as streams
 from brisk.streaming.common import compact
 from brisk.sources.files import read_delimited, tuple_line, write_lines, write_report
@@ -89,6 +92,30 @@ def load_transfers(spark, args):
     parsed.unpersist()
 
 
+def account_monthly_statement(spark, args):
+    _parquet(transfers.account_monthly_statement(spark, args.input), args.output)
+
+
+def arrival_delay_prediction(spark, args):
+    _parquet(arrivals.predicted_arrivals(spark, args.input), f"{args.output}/predictions")
+    predicted = spark.read.parquet(f"{args.output}/predictions")
+    write_report(arrivals.monthly_errors(predicted), f"{args.output}/errors", ["year", "month"])
+
+
+def load_csv_tables(spark, args):
+    """Write the tables named with ``--csv`` and the number of rows and values
+    of each of their columns."""
+    names = list(args.csv or {})
+    if not names:
+        raise SystemExit("load_csv_tables needs --csv TABLE=PATH ...")
+    imports.import_csv_tables(spark, args.csv, f"{args.output}/tables")
+    write_report(imports.import_report(spark, f"{args.output}/tables", names), f"{args.output}/report", ["table_name", "column_name"])
+
+
+def wiki_dump_import(spark, args):
+    _parquet(imports.dump_revisions(spark, args.wiki_dump or args.input), args.output)
+
+
 def load_player_cells(spark, args):
     cell_ops.write_table(cells.load_player_cells(spark, args.input), args.output)
 
@@ -125,6 +152,14 @@ def follow_graph_max_degree(spark, args):
     _parquet(follows.follow_graph_max_degree(spark, args.input), args.output)
 
 
+def follow_influence(spark, args):
+    _parquet(follows.follow_influence(spark, args.input), args.output)
+
+
+def follow_suggestions(spark, args):
+    _parquet(follows.follow_suggestions(spark, args.input), args.output)
+
+
 def movie_graph_report(spark, args):
     report = movie_graph.movie_graph_report(spark, args.input, center=args.center or movie_graph.CENTER)
     write_report(report, args.output, ["question"])
@@ -223,6 +258,12 @@ JOBS: dict[str, Callable] = {
     "gender_pair_transfer_report": gender_pair_transfer_report,
     "transfer_amount_histogram": transfer_amount_histogram,
     "load_transfers": load_transfers,
+    "account_monthly_statement": account_monthly_statement,
+    "arrival_delay_prediction": arrival_delay_prediction,
+    "load_csv_tables": load_csv_tables,
+    "wiki_dump_import": wiki_dump_import,
+    "follow_influence": follow_influence,
+    "follow_suggestions": follow_suggestions,
     "load_player_cells": load_player_cells,
     "cell_put": cell_put,
     "latest_ratings": latest_ratings,
@@ -244,7 +285,10 @@ JOBS: dict[str, Callable] = {
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(prog="brisk.jobs", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
+    parser.add_argument("--input", help="folder holding <table>.parquet inputs")
+    parser.add_argument(
+        "--csv", nargs="+", metavar="TABLE=PATH", help="read these tables, all that the job needs, from raw CSV files instead of --input"
+    )
     parser.add_argument("--output", required=True, help="output location, replaced if present")
     parser.add_argument("--flights-csv", help="raw on-time CSV files instead of the flights table")
     parser.add_argument("--wiki-dump", help="MediaWiki export files instead of the wiki_pages table")
@@ -257,8 +301,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         help="shuffle partitions; about total shuffle bytes / 200 MB, AQE coalesces small ones",
     )
     args = parser.parse_args(argv)
+    if not (args.input or args.csv or args.wiki_dump or args.flights_csv):
+        parser.error("--input or raw files are needed")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     session = spark or get_session(app_name=f"brisk-{args.job}", shuffle_partitions=args.shuffle_partitions)
+    if args.csv:
+        args.csv = dict(item.split("=", 1) for item in args.csv)
+        if args.job != "load_csv_tables":
+            args.input = scratch_path(session, "tables")
+            imports.import_csv_tables(session, args.csv, args.input)
     JOBS[args.job](session, args)
 
 

@@ -389,3 +389,33 @@ def running_peak(
     offsets = chunks.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0)))
     return offsets.groupBy(group).agg(F.max(F.col("_offset") + F.col("_peak")).alias("peak"))
 
+
+def page_rank(vertices: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """Score (id, score) of every id in ``vertices``, adding up to 1: a share
+    of ``1 - damping`` is spread evenly, the rest follows the distinct
+    ``links`` (a, b) in equal parts, and that of ids without links goes to all.
+
+    Repeated until no score changes by more than ``tolerance`` of itself, which
+    leaves each within about six times that of its limit. Links to a hub are
+    summed before they are shuffled.
+    """
+    degree = links.groupBy("a").agg(F.count(F.lit(1)).alias("links"))
+    known = vertices.join(degree, vertices["id"] == degree["a"], "left").select("id", F.coalesce("links", F.lit(0)).alias("links"))
+    ranks = cut_lineage(known.select("id", "links", F.lit(1.0).alias("score"), F.lit(0.0).alias("before")))
+    links = cut_lineage(links.select("a", "b"))
+    while True:
+        n, lost, change = ranks.agg(
+            F.count(F.lit(1)), F.sum(F.when(F.col("links") == 0, F.col("score"))), F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))
+        ).first()
+        if not n or change <= tolerance:
+            return ranks.select("id", (F.col("score") / F.lit(float(n))).alias("score"))
+        even = 1 - damping + damping * (lost or 0.0) / n  # scores add up to n until the end
+        own = ranks.select("id", "links", F.col("score").alias("before"), F.lit(0.0).alias("given"))
+        given = links.join(ranks, F.col("a") == F.col("id")).select(
+            F.col("b").alias("id"), F.lit(0).alias("links"), F.lit(0.0).alias("before"), (F.col("score") / F.col("links")).alias("given")
+        )
+        ranks = cut_lineage(
+            own.unionByName(given).groupBy("id").agg(
+                F.max("links").alias("links"), (F.lit(even) + F.lit(damping) * F.sum("given")).alias("score"), F.max("before").alias("before")
+            )
+        )

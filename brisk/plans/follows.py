@@ -3,7 +3,7 @@ closeness and betweenness (exact and sampled)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisk.operators import graph
@@ -25,6 +25,34 @@ def follow_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.undirected_pairs(rows, "source_id", "target_id")
 
 
+def directed_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (a, b), a following b, header lines dropped; self-follows stay."""
+    follows = load(spark, data_dir, "follows").where((F.col("source_id") != HEADER) & (F.col("target_id") != HEADER))
+    return follows.select(F.col("source_id").alias("a"), F.col("target_id").alias("b")).distinct()
+
+
+def follow_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every account. Links count once, self-follows add none, and
+    accounts that follow nobody pass their score on to all."""
+    follows = directed_follows(spark, data_dir)
+    vertices = follows.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    scores = graph.page_rank(vertices, follows.where("a <> b"))
+    return scores.select(F.col("id").alias("account"), "score")
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every account the ``k`` accounts that most of those it follows
+    follow, leaving out itself and whom it follows already. Equal counts go by
+    the smaller id."""
+    follows = cut_lineage(directed_follows(spark, data_dir).where("a <> b"))
+    further = follows.select(F.col("a").alias("b"), F.col("b").alias("suggestion"))
+    found = follows.join(further, "b").where("a <> suggestion").groupBy("a", "suggestion").agg(F.count(F.lit(1)).alias("common"))
+    known = follows.withColumnRenamed("b", "suggestion")
+    order = Window.partitionBy("a").orderBy(F.desc("common"), "suggestion")
+    ranked = found.join(known, ["a", "suggestion"], "left_anti").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(F.col("a").alias("account"), "rank", "suggestion", "common")
+
+
 def follow_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct follows between different accounts, the unordered pairs that
     follow each other both ways, and the share of follows that are returned."""
@@ -103,3 +131,11 @@ SELECT count(*) AS follows, CAST(count(*) FILTER (WHERE back) / 2 AS BIGINT) AS
        count(*) FILTER (WHERE back) / count(*) AS reciprocity
 FROM f
 """
+FOLLOW_SUGGESTIONS_SQL = """
+WITH d AS (SELECT DISTINCT source_id AS a, target_id AS b FROM follows
+           WHERE source_id <> 'source_id' AND target_id <> 'source_id' AND source_id <> target_id),
+     c AS (SELECT x.a, y.b, count(*) AS common FROM d x JOIN d y ON x.b = y.a WHERE x.a <> y.b GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY common DESC, b) AS rank
+           FROM c ANTI JOIN d ON c.a = d.a AND c.b = d.b)
+SELECT a AS account, rank, b AS suggestion, common FROM r WHERE rank <= 10
+"""

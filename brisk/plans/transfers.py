@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisk.functions.money import MONEY, amount_after_prefix, strict_dollars
@@ -101,6 +101,22 @@ def transfer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_transfers(parse_transfers(transfer_rows(spark, data_dir)))
 
 
+def account_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and month with transfers: the money received and sent, and
+    the balance at the month's end, counted from 0."""
+    transfers = load_transfers(spark, data_dir)
+    nothing = F.lit(0).cast(MONEY)
+    sides = F.array(
+        F.struct(F.col("id_to").alias("account"), F.col("amount").alias("received"), nothing.alias("sent")),
+        F.struct(F.col("id_from").alias("account"), nothing.alias("received"), F.col("amount").alias("sent")),
+    )
+    rows = transfers.select(F.trunc("date", "month").alias("month"), F.explode(sides).alias("s"))
+    months = rows.groupBy("s.account", "month").agg(F.sum("s.received").alias("received"), F.sum("s.sent").alias("sent"))
+    until = Window.partitionBy("account").orderBy("month")
+    balance = F.sum(F.col("received") - F.col("sent")).over(until).cast("decimal(28,2)")
+    return months.select("account", "month", "received", "sent", balance.alias("balance"))
+
+
 _AMOUNT_SQL = (
     "CASE WHEN regexp_matches(substr(amount, 2), '^[0-9]+(\\.[0-9]+)?$') "
     "THEN TRY_CAST(substr(amount, 2) AS DECIMAL(18,2)) END"
@@ -166,3 +182,12 @@ c AS (
   FROM d)
 SELECT * FROM c WHERE reason <> ''
 """
+ACCOUNT_MONTHLY_STATEMENT_SQL = f"""
+WITH t AS ({LOAD_TRANSFERS_SQL}),
+     u AS (SELECT * FROM t AS t(idx, sender, receiver, uf, ut, gf, gt, day, amount)),
+     s AS (SELECT receiver AS account, date_trunc('month', day) AS month, amount AS received, 0 AS sent FROM u
+           UNION ALL SELECT sender, date_trunc('month', day), 0, amount FROM u),
+     m AS (SELECT account, CAST(month AS DATE) AS month, sum(received) AS received, sum(sent) AS sent
+           FROM s GROUP BY ALL)
+SELECT *, sum(received - sent) OVER (PARTITION BY account ORDER BY month) AS balance FROM m
+"""

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_delimited(
@@ -54,6 +57,27 @@ def read_csv(
     return reader.csv(path)
 
 
+def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """CSV files with the columns and types of ``schema``, in that order.
+
+    Header lines, in which every field equals its column's name, are dropped
+    wherever they stand. Empty fields are NULL; all other text is kept as it
+    is, line breaks within quotes included. For their sake a file is read by
+    one task, so a large table should come as many files.
+    """
+    kinds = StructType.fromDDL(schema)
+    rows = (
+        spark.read.schema(StructType([StructField(f.name, StringType()) for f in kinds]))
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    header = reduce(and_, [F.col(f.name).eqNullSafe(F.lit(f.name)) for f in kinds])
+    return rows.where(~header).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in kinds])
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line, in a column ``value``."""
     return spark.read.text(path)
