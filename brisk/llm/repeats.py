@@ -151,11 +151,11 @@ def _ranked(work: Workspace, runs: DataFrame, name: str, *pair: str) -> DataFram
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.max("open").alias("any_open"),
-            F.min(F.struct("id", "text_hash", "lo")).alias("first"),
+            F.min(F.xxhash64("id", "text_hash", "lo")).alias("next_rank"),
             (F.min("around") == F.max("around")).alias("same"),
         )
         .where("n > 1 and any_open")
-        .select(*pair, F.xxhash64("first.id", "first.text_hash", "first.lo").alias("next_rank"), "same")
+        .select(*pair, "next_rank", "same")
     )
     kept = runs.drop("same").join(work.save(ranks, f"{name}_ranks"), list(pair))
     kept = work.save(kept.drop("rank").withColumnRenamed("next_rank", "rank"), name)
