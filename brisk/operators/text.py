@@ -57,12 +57,11 @@ def hashed_tf_idf(
 
 def kmeans(df: DataFrame, k: int, seed: int = 1, features: str = "features"):
     """Euclidean k-means; returns the fitted model, or None for an empty input.
-    There cannot be more clusters than distinct points, and Spark's k-means
-    fails when asked for many more, so it gets no greater ``k``."""
-    points = df.select(F.xxhash64(features)).distinct().limit(k).count()
-    if not points:
+    With fewer distinct points than ``k`` there are fewer clusters; only the row
+    solver allows that, the block solver fails on it."""
+    if df.isEmpty():
         return None
-    return KMeans(k=max(2, points), seed=seed, featuresCol=features, predictionCol="cluster").fit(df)
+    return KMeans(k=k, seed=seed, featuresCol=features, predictionCol="cluster", solver="row").fit(df)
 
 
 def assign_clusters(df: DataFrame, model) -> DataFrame:

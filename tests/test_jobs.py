@@ -97,6 +97,21 @@ def test_jobs_replace_earlier_output(spark, tmp_dir, job):
     assert files[0] and files[1] <= 2 * files[0]
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [("compare_classifiers", [""]), ("wiki_cluster_then_classify", [""]), ("tune_als", ["grid", "test_error"])],
+)
+def test_model_jobs_give_the_same_rows_again(spark, tmp_dir, job, tables):
+    out = os.path.join(tmp_dir, job)
+    runs = []
+    for _ in range(2):
+        jobs.main([job, "--input", data_dir("sf0.001"), "--output", out], spark=spark)
+        runs.append([spark.read.parquet(os.path.join(out, t)).collect() for t in tables])
+    assert all(runs[0])
+    for first, second in zip(*runs, strict=True):
+        assert_rows_equal(first, second, rel=1e-6)
+
+
 def test_wiki_extraction_job(spark, tmp_dir):
     d = data_dir("odd")
     out = os.path.join(tmp_dir, "wiki")
