@@ -5,10 +5,14 @@ both are the anchors; those in the same order on both sides (the longest
 increasing subsequence) are kept, and the gaps between them are aligned in the
 same way. The share of the template's words that find their place is the
 notice's coverage, so notices with changed, missing or added words still count.
-
-Only places that could reach the wanted coverage are aligned. A notice that
-covers a share c of a template lacks at most 1 - c of its words, so it contains
-one of the template's seeds: its longest words, just more than may be lacking.
+The words that name the licence and its version are marked with brackets in the
+template. They must all be there, in one piece: "GNU Lesser General Public
+License" is no notice of the GNU General Public License.
+
+Only places that could reach the wanted coverage are aligned: those that hold a
+marked name. In a template without marks, a notice that covers a share c lacks at
+most 1 - c of the words, so it contains one of the template's longest words, just
+more than may be lacking.
 """
 
 from __future__ import annotations
@@ -26,34 +30,57 @@ from pyspark.sql import functions as F
 from brisk.session import table_path
 
 COVERAGE = 0.8
-_WORD = re.compile(r"[a-z0-9]+(?:[.\-][a-z0-9]+)*")
+_WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+_MARK = re.compile(r"[\[\]]")
+#: Words of names that most texts contain, so that they say little about a place.
+_FREQUENT = {"under", "the", "of"}
+
+_OPENINGS = ("This work is licensed", "Licensed", "Released", "Distributed")
+
+
+def _gnu(kind: str, short: str, version: str) -> list[str]:
+    """How notices name a version of a GNU licence."""
+    name = f"{kind}General Public License"
+    return [
+        f"under the [GNU {name}, version {version}]",
+        f"under the [GNU {name} ({short}), version {version}]",
+        f"under [the {name}, version {version}]",
+        f"under [version {version} of the GNU {name}]",
+        f"under the [GNU {short}, version {version}]",
+        f"under [the {short}, version {version}]",
+        f"[under {short}, version {version}]",
+        f"under the [{short}v{version.removesuffix('.0')}]",
+    ]
+
+
+#: How notices name a licence after "licensed", by SPDX identifier.
+_NAMES = {
+    "MIT": ["under the [MIT License]", "under the [MIT (Expat) License]", "under the [MIT/X11 License]"],
+    "Apache-2.0": ["under the [Apache License, Version 2.0]", "under the [Apache Software License, Version 2.0]", "under [Apache 2.0]"],
+    "GPL-3.0": _gnu("", "GPL", "3.0"),
+    "GPL-2.0": _gnu("", "GPL", "2.0"),
+    "LGPL-3.0": _gnu("Lesser ", "LGPL", "3.0"),
+    "LGPL-2.1": _gnu("Lesser ", "LGPL", "2.1"),
+    "AGPL-3.0": _gnu("Affero ", "AGPL", "3.0"),
+    "MPL-2.0": ["under the [Mozilla Public License, version 2.0]"],
+    "BSD": ["under the [BSD License]", "under the [BSD 3-Clause License]", "under the [BSD 2-Clause License]"],
+    "CC0-1.0": ["under [CC0 1.0]"],
+    **{
+        f"CC-{terms}-{version}": [f"under [CC {terms} {version}]"]
+        for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+        for version in ("4.0", "3.0", "2.5", "2.0", "1.0")
+    },
+}
 
-#: Notices by SPDX identifier.
-NOTICES = {
+#: Passages that tell the licence by themselves.
+_PASSAGES = {
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction, including without limitation the rights to "
         "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Released under the Apache License, Version 2.0.",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Released under the GNU General Public License, version 3.",
-    ],
-    "GPL-2.0": [
-        "This work is licensed under the GNU General Public License, version 2.",
-        "Released under the GNU General Public License, version 2.",
-    ],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]."],
     "BSD": [
-        "Licensed under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ],
@@ -61,14 +88,28 @@ NOTICES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "CC0-1.0": ["Licensed under CC0 1.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+}
+
+#: Notices by SPDX identifier, with the words that name the licence in brackets.
+NOTICES = {
+    license: [f"{opening} {name}." for name in _NAMES.get(license, []) for opening in _OPENINGS] + _PASSAGES.get(license, [])
+    for license in {**_NAMES, **_PASSAGES}
 }
 
 
+def _words(text: str) -> list[tuple[int, int, str]]:
+    """Start, stop and plain form of the words of a lower-case text. Versions
+    read the same however they are written: "version 2.0", "v2" and "2"."""
+    out = []
+    for m in _WORD.finditer(text):
+        word = m[0]
+        if word[0] == "v" and word[1:2].isdigit():
+            word = word[1:]
+        if word not in ("v", "version"):
+            out.append((m.start(), m.end(), word.removesuffix(".0")))
+    return out
+
+
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     """Pairs of positions at which the words of ``text`` and ``template`` are
     matched, increasing on both sides."""
@@ -115,17 +156,42 @@ class Scanner:
 
     def __init__(self, notices: dict[str, list[str]], coverage: float):
         self.coverage = coverage
-        self.templates = [(name, _WORD.findall(text.lower())) for name, texts in notices.items() for text in texts]
-        self.seeds: dict[str, list[tuple[int, int]]] = {}  # word to (template, position)
-        for t, (_, words) in enumerate(self.templates):
-            lacking = int(len(words) * (1 - coverage) + 1e-9)
-            for i in sorted(range(len(words)), key=lambda i: -len(words[i]))[: lacking + 1]:
-                self.seeds.setdefault(words[i], []).append((t, i))
+        self.templates: list[tuple[str, list[str], list[tuple[int, int]]]] = []  # name, words, marked ranges
+        self.seeds: dict[str, list[tuple[int, int, int, int]]] = {}  # word to (template, its position, range it stands for)
+        for t, (name, text) in enumerate((name, text) for name, texts in notices.items() for text in texts):
+            words: list[str] = []
+            marked = []
+            for i, part in enumerate(_MARK.split(text.lower().replace("licence", "license"))):
+                new = [w for _, _, w in _words(part)]
+                if i % 2 and new:
+                    marked.append((len(words), len(words) + len(new)))
+                words += new
+            self.templates.append((name, words, marked))
+            if marked:
+                seeds = [(max(range(*marked[0]), key=lambda i: (words[i] not in _FREQUENT, len(words[i]))), *marked[0])]
+            else:
+                lacking = int(len(words) * (1 - coverage) + 1e-9)
+                seeds = [(i, i, i + 1) for i in sorted(range(len(words)), key=lambda i: -len(words[i]))[: lacking + 1]]
+            for i, a, b in seeds:
+                self.seeds.setdefault(words[i], []).append((t, i, a, b))
         self.found = ahocorasick.Automaton()
         for word in self.seeds:
-            self.found.add_word(word, word)
+            self.found.add_word(word, len(word))
         self.found.make_automaton()
 
+    def _aligned(self, words: list[str], start: int, t: int, a: int, b: int) -> list[tuple[int, int]]:
+        """Matched positions of ``words`` and template ``t``, whose range from
+        ``a`` to ``b`` stands at ``start``; none if marked words are missing."""
+        _, template, marked = self.templates[t]
+        slack, stop = len(template) // 4 + 1, start + b - a
+        first = max(0, start - a - slack)
+        pairs = [(first + i, j) for i, j in align(words[first:start], template[:a])]
+        pairs += zip(range(start, stop), range(a, b), strict=True)
+        pairs += [(stop + i, b + j) for i, j in align(words[stop : stop + len(template) - b + slack], template[b:])]
+        where = {j: i for i, j in pairs}
+        whole = all(where.get(j) == where.get(c, -len(words)) + j - c for c, d in marked for j in range(c, d))
+        return pairs if whole else []
+
     def scan(self, text: str) -> list[dict]:
         """Notices as license, coverage, and start and stop in characters. Of
         those that overlap, the one with the highest coverage stays, then the
@@ -133,23 +199,24 @@ class Scanner:
         lower = text.lower()
         if len(lower) != len(text):  # a letter with a longer lower case would shift what follows
             lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-        if next(self.found.iter(lower), None) is None:
-            return []
-        spots = [(m.start(), m.end(), m[0]) for m in _WORD.finditer(lower)]
+        lower = lower.replace("licence", "license")
+        starts = (end - size + 1 for end, size in self.found.iter(lower))
+        if not any(at == 0 or lower[at].isdigit() or not "a" <= lower[at - 1] <= "z" for at in starts):
+            return []  # no word begins like a seed
+        spots = _words(lower)
         words, hits, done = [w for _, _, w in spots], [], {}
         for at, word in enumerate(words):
-            for t, i in self.seeds.get(word, ()):
-                name, template = self.templates[t]
-                if at < done.get(t, 0):
+            for t, i, a, b in self.seeds.get(word, ()):
+                name, template, _ = self.templates[t]
+                start = at - i + a
+                if at < done.get(t, 0) or start < 0 or words[start : start + b - a] != template[a:b]:
                     continue
-                slack = len(template) // 4 + 1
-                first = max(0, at - i - slack)
-                pairs = align(words[first : at - i + len(template) + slack], template)
+                pairs = self._aligned(words, start, t, a, b)
                 covered = len(pairs) / len(template)
                 if covered >= self.coverage:
-                    a, b = first + pairs[0][0], first + pairs[-1][0]
-                    done[t] = b + 1
-                    hits.append({"license": name, "coverage": covered, "start": spots[a][0], "stop": spots[b][1]})
+                    first, last = pairs[0][0], pairs[-1][0]
+                    done[t] = last + 1
+                    hits.append({"license": name, "coverage": covered, "start": spots[first][0], "stop": spots[last][1]})
         kept: list[dict] = []
         for hit in sorted(hits, key=lambda h: (-h["coverage"], h["start"] - h["stop"], h["start"], h["license"])):
             if all(hit["stop"] <= k["start"] or hit["start"] >= k["stop"] for k in kept):

@@ -159,6 +159,10 @@ def test_licence_notices(spark):
         "This work was licensed under GNU General Public License, version 2": ["GPL-2.0"],
         "Released under the MIT License. Text. Licensed under the Apache License Version 2.0": ["MIT", "Apache-2.0"],
         "licensed under nothing": [],
+        "Licensed under the Apache License.": [],
+        "Released under the Boost License": [],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Released under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
         "": [],
     }
     df = spark.createDataFrame([(t, 1) for t in texts] + [(None, 1)], "text string, notices int")
