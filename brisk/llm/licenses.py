@@ -13,6 +13,8 @@ Only places that could reach the wanted coverage are aligned: those that hold a
 marked name. In a template without marks, a notice that covers a share c lacks at
 most 1 - c of the words, so it contains one of the template's longest words, just
 more than may be lacking.
+
+SPDX-License-Identifier lines need no template; each licence they list counts.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ from brisk.session import table_path
 COVERAGE = 0.8
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 _MARK = re.compile(r"[\[\]]")
+_ID = r"[A-Za-z0-9]+(?:[.\-][A-Za-z0-9]+)*\+?"
+_SPDX = re.compile(rf"(?i:spdx-license-identifier):[ \t]*(\(*{_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{_ID}\)*)*)")
+_SPDX_ID = re.compile(rf"(WITH[ \t]+)?({_ID})")
+_ANY_VERSION = re.compile(r"(?:-only|-or-later|\+)$", re.IGNORECASE)
 #: Words of names that most texts contain, so that they say little about a place.
 _FREQUENT = {"under", "the", "of"}
 
@@ -47,12 +53,42 @@ def _gnu(kind: str, short: str, version: str) -> list[str]:
         f"under [the {name}, version {version}]",
         f"under [version {version} of the GNU {name}]",
         f"under the [GNU {short}, version {version}]",
+        f"under the [GNU {kind}GPL, version {version}]",
         f"under [the {short}, version {version}]",
         f"[under {short}, version {version}]",
         f"under the [{short}v{version.removesuffix('.0')}]",
     ]
 
 
+#: How the terms of Creative Commons licences are written out.
+_TERMS = {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "BY-NC": ["Attribution-NonCommercial", "Attribution-Non-Commercial"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivatives", "Attribution-No Derivative Works"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-Non-Commercial-Share Alike", "Attribution-Noncommercial-Share Alike"],
+    "BY-NC-ND": [
+        "Attribution-NonCommercial-NoDerivatives",
+        "Attribution-NonCommercial-NoDerivs",
+        "Attribution-Non-Commercial-No Derivatives",
+        "Attribution-Noncommercial-No Derivative Works",
+    ],
+}
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+
+
+def _creative_commons(terms: str, version: str) -> list[str]:
+    """How notices name a version of a Creative Commons licence."""
+    out = [f"under [CC {terms} {version}]", f"under a [Creative Commons {terms} {version}] License"]
+    for name in _TERMS[terms]:
+        out += [
+            f"under a [Creative Commons {name} {version}] License",
+            f"under a [Creative Commons {name} {version} {_CC_VERSIONS[version]}] License",
+            f"under the [Creative Commons {name} License {version}]",
+        ]
+    return out
+
+
 #: How notices name a licence after "licensed", by SPDX identifier.
 _NAMES = {
     "MIT": ["under the [MIT License]", "under the [MIT (Expat) License]", "under the [MIT/X11 License]"],
@@ -61,25 +97,62 @@ _NAMES = {
     "GPL-2.0": _gnu("", "GPL", "2.0"),
     "LGPL-3.0": _gnu("Lesser ", "LGPL", "3.0"),
     "LGPL-2.1": _gnu("Lesser ", "LGPL", "2.1"),
+    "LGPL-2.0": _gnu("Library ", "LGPL", "2.0"),
     "AGPL-3.0": _gnu("Affero ", "AGPL", "3.0"),
     "MPL-2.0": ["under the [Mozilla Public License, version 2.0]"],
     "BSD": ["under the [BSD License]", "under the [BSD 3-Clause License]", "under the [BSD 2-Clause License]"],
-    "CC0-1.0": ["under [CC0 1.0]"],
-    **{
-        f"CC-{terms}-{version}": [f"under [CC {terms} {version}]"]
-        for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
-        for version in ("4.0", "3.0", "2.5", "2.0", "1.0")
-    },
+    "CC0-1.0": ["under [CC0 1.0]", "under the [Creative Commons Zero 1.0]", "under the [Creative Commons CC0 1.0]"],
+    **{f"CC-{terms}-{version}": _creative_commons(terms, version) for terms in _TERMS for version in _CC_VERSIONS},
 }
 
-#: Passages that tell the licence by themselves.
+def _gnu_passages(kind: str, version: str, date: str, years: str) -> list[str]:
+    """The headers of files under a GNU licence, and the opening of its text."""
+    name = f"GNU {kind}General Public License"
+    grant = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+    return [
+        f"{grant} [{name}] as published by the Free Software Foundation, either [version {version} of the License]",
+        f"{grant} [{name}] as published by the Free Software Foundation, either [version {version} of the License], "
+        "or (at your option) any later version.",
+        f"{grant} [{name}, version {version}], as published by the Free Software Foundation.",
+        f"[{name} Version {version}], {date} Copyright (C) {years} Free Software Foundation, Inc.",
+    ]
+
+
+#: The texts of GPL-3.0 and AGPL-3.0 name each other here; the passage belongs
+#: to the text that it stands in.
+_COMBINED = "combine any covered work with a work licensed under version 3 of the [GNU {}General Public License into a single combined work]"
+
+#: Passages that tell the licence by themselves: headers of files and the
+#: openings of the licences' texts.
 _PASSAGES = {
+    "Apache-2.0": [
+        "[Apache License Version 2.0], January 2004 http://www.apache.org/licenses/ Terms and conditions for use, reproduction, and distribution",
+    ],
+    "GPL-3.0": [*_gnu_passages("", "3.0", "29 June 2007", "2007"), _COMBINED.format("Affero ")],
+    "GPL-2.0": _gnu_passages("", "2.0", "June 1991", "1989, 1991"),
+    "LGPL-3.0": _gnu_passages("Lesser ", "3.0", "29 June 2007", "2007"),
+    "LGPL-2.1": _gnu_passages("Lesser ", "2.1", "February 1999", "1991, 1999"),
+    "LGPL-2.0": _gnu_passages("Library ", "2.0", "June 1991", "1991"),
+    "AGPL-3.0": [*_gnu_passages("Affero ", "3.0", "19 November 2007", "2007"), _COMBINED.format("")],
+    "CC0-1.0": [
+        "Creative Commons Legal Code [CC0 1.0 Universal] Creative Commons Corporation is not a law firm and does not provide legal services.",
+    ],
+    **{
+        f"CC-{terms}-4.0": [
+            f"[Creative Commons {names[0]} 4.0 International Public License] By exercising the Licensed Rights (defined below), "
+            "You accept and agree to be bound by the terms and conditions",
+        ]
+        for terms, names in _TERMS.items()
+    },
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction, including without limitation the rights to "
         "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0].",
+        '[Mozilla Public License Version 2.0] 1. Definitions 1.1. "Contributor" means each individual or legal entity',
+    ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
@@ -110,6 +183,24 @@ def _words(text: str) -> list[tuple[int, int, str]]:
     return out
 
 
+_SPELLING = {name.lower(): name for name in NOTICES}
+
+
+def _identifiers(text: str) -> list[dict]:
+    """The licences in SPDX-License-Identifier lines; "only" and "or later" are
+    left out of their names, as for other notices."""
+    hits = []
+    for line in _SPDX.finditer(text):
+        start = line.start()  # the first licence's place includes the label
+        for m in _SPDX_ID.finditer(text, line.start(1), line.end(1)):
+            name = _ANY_VERSION.sub("", m[2])
+            if m[1] or name in ("AND", "OR", "NONE", "NOASSERTION"):  # an exception is no licence
+                continue
+            hits.append({"license": _SPELLING.get(name.lower(), name), "coverage": 1.0, "start": m.start(2) if start is None else start, "stop": m.end()})
+            start = None
+    return hits
+
+
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     """Pairs of positions at which the words of ``text`` and ``template`` are
     matched, increasing on both sides."""
@@ -200,11 +291,12 @@ class Scanner:
         if len(lower) != len(text):  # a letter with a longer lower case would shift what follows
             lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         lower = lower.replace("licence", "license")
+        identified = _identifiers(text) if "spdx-license-identifier:" in lower else []
         starts = (end - size + 1 for end, size in self.found.iter(lower))
         if not any(at == 0 or lower[at].isdigit() or not "a" <= lower[at - 1] <= "z" for at in starts):
-            return []  # no word begins like a seed
+            return identified  # no word begins like a seed
         spots = _words(lower)
-        words, hits, done = [w for _, _, w in spots], [], {}
+        words, hits, done = [w for _, _, w in spots], identified, {}
         for at, word in enumerate(words):
             for t, i, a, b in self.seeds.get(word, ()):
                 name, template, _ = self.templates[t]

@@ -153,6 +153,43 @@ def test_tokenizers_agree_with_the_library(spark):
         assert all(p.length == 64 for p in own[1:]) and 1 <= own[0].length <= 64
 
 
+def test_standard_licence_headers_and_texts():
+    header = (
+        "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as "
+        "published by\n * the Free Software Foundation, either version {} of the License, or\n * (at your option) any later version. */"
+    )
+    opening = "GNU {}GENERAL PUBLIC LICENSE\n  Version {}\n\n Copyright (C) {} Free Software Foundation, Inc.\n Everyone is permitted to copy"
+    texts = {
+        header.format("", "3"): ["GPL-3.0"],
+        header.format("", "2"): ["GPL-2.0"],
+        header.format("Lesser ", "3"): ["LGPL-3.0"],
+        header.format("Lesser ", "2.1"): ["LGPL-2.1"],
+        header.format("Library ", "2"): ["LGPL-2.0"],
+        header.format("Affero ", "3"): ["AGPL-3.0"],
+        opening.format("", "3, 29 June 2007", "2007"): ["GPL-3.0"],
+        opening.format("", "2, June 1991", "1989, 1991"): ["GPL-2.0"],
+        opening.format("LESSER ", "2.1, February 1999", "1991, 1999"): ["LGPL-2.1"],
+        opening.format("LESSER ", "3, 29 June 2007", "2007"): ["LGPL-3.0"],
+        opening.format("LIBRARY ", "2, June 1991", "1991"): ["LGPL-2.0"],
+        opening.format("AFFERO ", "3, 19 November 2007", "2007"): ["AGPL-3.0"],
+        "you have permission to link or combine any covered work with a work licensed under version 3 of the GNU Affero General Public License "
+        "into a single combined work": ["GPL-3.0"],
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION": [
+            "Apache-2.0"
+        ],
+        "Mozilla Public License Version 2.0\n====\n1. Definitions\n1.1. \"Contributor\"\n means each individual or legal entity that": ["MPL-2.0"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nCREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES NOT PROVIDE LEGAL SERVICES.": ["CC0-1.0"],
+        "Creative Commons Attribution 4.0 International Public License\n\nBy exercising the Licensed Rights (defined below), You accept and agree to be "
+        "bound by the terms and conditions of this": ["CC-BY-4.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": ["CC-BY-NC-ND-3.0"],
+        "# SPDX-License-Identifier: apache-2.0\nimport os": ["Apache-2.0"],
+        "// SPDX-License-Identifier: (GPL-2.0-or-later WITH Linux-syscall-note) OR BSD-3-Clause": ["GPL-2.0", "BSD-3-Clause"],
+    }
+    scanner = licenses.Scanner(licenses.NOTICES, licenses.COVERAGE)
+    assert {t: [n["license"] for n in scanner.scan(t)] for t in texts} == texts
+
+
 def test_licence_notices(spark):
     texts = {
         "xx Licensed under CC BY-NC 4.0.\nyy": ["CC-BY-NC-4.0"],
