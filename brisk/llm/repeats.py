@@ -1,14 +1,13 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
 The question is which positions start a ``length``-byte string that also
-starts somewhere else. It is answered by prefix doubling, the method that
-builds suffix arrays: positions are grouped by the rank of a short prefix,
-positions alone in their group drop out, and the rest are ranked anew by the
-pair of that rank and the name of the bytes at the next offset, until the
-compared prefix has reached ``length``.
-
-Ranking every byte of a corpus would multiply its size, so ranks are given to
-selected positions first. The smallest hashed 8-gram in a window of w bytes
+starts somewhere else. It is answered by hashes of long strings at positions
+selected by content: positions are grouped by the hash of the first half of
+their string, positions alone in their group drop out, and the rest are grouped
+by the hashes of both halves.
+
+Hashing a string at every byte of a corpus would multiply its size, so only
+selected positions are looked at first. The smallest hashed 8-gram in a window of w bytes
 depends only on those bytes, so equal strings select equal positions. All
 starts that select the same position form a run, and every string starting in
 the run contains the ``length - w + 1`` bytes from the selected position on,
