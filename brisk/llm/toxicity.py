@@ -20,6 +20,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heapreplace
 
 import ahocorasick
 import numpy as np
@@ -32,8 +33,6 @@ from brisk.session import table_path
 
 #: Labelled documents that a lexicon is learned from, at most.
 SAMPLE = 30_000
-#: Terms considered for the lexicon, the most frequent in toxic documents.
-CANDIDATES = 4_000
 THRESHOLD = 0.3
 
 #: Cyrillic and Greek letters that look like the Latin letters below them.
@@ -127,18 +126,31 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _choose(documents: list[list[str]], odds: dict[str, float], least: int) -> list[str]:
     """Terms that each explain at least ``least`` toxic documents which the
     terms before them do not; of equally good ones the longest."""
-    where = defaultdict(set)
+    where = defaultdict(list)
     for i, terms in enumerate(documents):
         for term in terms:
-            where[term].add(i)
+            where[term].append(i)
+    left = {t: len(docs) for t, docs in where.items() if len(docs) >= least}
+    order = sorted(left, key=lambda t: (len(t), t), reverse=True)
+    best = [(-left[t] * odds[t], i) for i, t in enumerate(order)]
+    heapify(best)
+    explained: set[int] = set()
     chosen = []
-    while where:
-        term = max(where, key=lambda t: (len(where[t]) * odds[t], len(t), t))
-        explained = where.pop(term)
-        if len(explained) < least:
-            break
-        chosen.append(term)
-        where = {t: rest for t, docs in where.items() if len(rest := docs - explained) >= least}
+    while best:
+        value, i = best[0]
+        term = order[i]
+        if left[term] < least:
+            heappop(best)
+        elif value != -left[term] * odds[term]:  # some of its documents were explained since
+            heapreplace(best, (-left[term] * odds[term], i))
+        else:
+            heappop(best)
+            chosen.append(term)
+            for doc in set(where[term]) - explained:
+                explained.add(doc)
+                for other in documents[doc]:
+                    if other in left:
+                        left[other] -= 1
     return chosen
 
 
@@ -146,9 +158,12 @@ def _frequent(share: dict[str, float]) -> list[str]:
     """Terms in at least a tenth of the toxic documents; of a word and its
     beginnings the longest that is about as frequent."""
     out: list[str] = []
+    longer: dict[str, float] = {}  # the largest share of a listed term by its beginnings
     for term in sorted((t for t, s in share.items() if s >= 0.1), key=len, reverse=True):
-        if not any(longer.startswith(term) and share[longer] > 0.8 * share[term] for longer in out):
+        if longer.get(term, 0.0) <= 0.8 * share[term]:
             out.append(term)
+            for n in range(5, 9):  # a space and 4 to 7 letters
+                longer[term[:n]] = max(share[term], longer.get(term[:n], 0.0))
     return out
 
 
@@ -188,18 +203,18 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Lexicon:
     least = max(3, toxic // 1000)
     counts = rows.mapInArrow(_count_terms, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
-    found = counts.withColumn("odds", odds).where((F.col("toxic") >= least) & (odds > 3)).orderBy(F.desc("toxic"), "term").limit(CANDIDATES)
-    found = found.collect()
+    found = counts.withColumn("odds", odds).where((F.col("toxic") >= least) & (odds > 3)).collect()
     weights = {r["term"]: r["odds"] for r in found}
     frequent = _frequent({r["term"]: r["toxic"] / toxic for r in found})
+    explained = set(frequent)
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [sorted(weights.keys() & _terms(fold(t))) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.list_(pa.string()))], names=["terms"])
+            terms = [weights.keys() & _terms(fold(t)) for t in batch.column("text").to_pylist()]
+            rest = [sorted(t) for t in terms if t and explained.isdisjoint(t)]
+            yield pa.RecordBatch.from_arrays([pa.array(rest, pa.list_(pa.string()))], names=["terms"])
 
-    documents = [r["terms"] for r in rows.where("toxic = 1").mapInArrow(matched, "terms array<string>").collect()]
-    rest = [terms for terms in documents if not set(terms) & set(frequent)]
+    rest = [r["terms"] for r in rows.where("toxic = 1").mapInArrow(matched, "terms array<string>").collect()]
     lexicon = Lexicon({t: weights[t] for t in [*frequent, *_choose(rest, weights, least)]})
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +226,7 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Lexicon:
             )
 
     phrases = rows.mapInArrow(around, "phrase string, toxic int").groupBy("phrase").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"))
-    lexicon.exceptions = [r["phrase"] for r in phrases.where("n >= 5 AND toxic = 0").orderBy(F.desc("n"), "phrase").limit(CANDIDATES).collect()]
+    lexicon.exceptions = [r["phrase"] for r in phrases.where("n >= 5 AND toxic = 0").select("phrase").collect()]
     points = rows.mapInArrow(_strengths(lexicon, "toxic"), "toxic int, strength double").toPandas()
     lexicon.scale = _calibrate(points["strength"].to_numpy(), points["toxic"].to_numpy())
     return lexicon

@@ -105,6 +105,20 @@ def test_learned_lexicon(spark):
     assert all((r.score >= 0.3) == bool(r.row.toxic) for r in scored)
 
 
+def test_copied_texts_leave_room_for_rare_terms_and_exceptions(spark):
+    random.seed(4)
+    word = lambda: "".join(random.choices("abcdefgh", k=9))
+    rare = [("some plain words rotter", 1)] * 4
+    copies = [(" ".join(word() for _ in range(400)), 1) for _ in range(12)] * 5  # made up: 24,000 terms more frequent than the rare one
+    lexicon = toxicity.learn(spark.createDataFrame([*rare, *copies, *[("some plain words", 0)] * 300], "text string, toxic int"))
+    assert " rotter " in lexicon.weights
+
+    harmless = " ".join(f"rotter {word()}" for _ in range(2100))
+    rows = [("you rotter", 1)] * 50 + [(harmless, 0)] * 5 + [("some plain words", 0)] * 300
+    lexicon = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    assert len(lexicon.exceptions) >= 4190
+
+
 def test_slots_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(50)]
     before, after = sharding.slot_owners(names, 5003), sharding.slot_owners(names[:-1], 5003)
