@@ -133,7 +133,9 @@ def _meet(rows: DataFrame, anchors: DataFrame, group: list[str], task, k: int) -
     kind = anchors.schema["windows"].dataType
     points = rows.withColumn("windows", F.lit(None).cast(kind)).join(blocks, group).withColumn("i", F.explode(own("m"))).withColumn("j", F.explode(every("n")))
     asking = anchors.join(blocks, group).withColumn("i", F.explode(every("m"))).withColumn("j", F.explode(own("n")))
-    found = points.unionByName(asking).groupBy(*group, "i", "j").applyInPandas(task, "anchor long, window long, row long, id long, score long")
+    # a stated number of partitions, since blocks are small but take long
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = points.unionByName(asking).repartition(parts, *group, "i", "j").groupBy(*group, "i", "j").applyInPandas(task, "anchor long, window long, row long, id long, score long")
     order = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "id", "row")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
