@@ -15,8 +15,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import weakref
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -107,15 +108,16 @@ class WordBpe:
         # bytes that are no printable character stand for one beyond U+0100
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         self._letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
-        self.chunk = lru_cache(REMEMBERED)(self._chunk)
-        self.word = lru_cache(REMEMBERED)(self._word)
+        own = weakref.proxy(self)  # so that the memory goes with the encoder, at the end of a task
+        self.chunk = lru_cache(REMEMBERED)(partial(WordBpe._chunk, own))
+        self.word = lru_cache(REMEMBERED)(partial(WordBpe._word, own))
 
     def _word(self, word: str) -> bytes:
         symbols = [*word[:-1], word[-1] + self.suffix]
         return np.array(merge([self.vocab[s] for s in symbols if s in self.vocab], self.pairs), np.int32).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
-        if chunk and max(chunk) < _BEYOND_LATIN and "<|" not in chunk and "\x1b" < min(chunk) and "\x85" not in chunk:
+        if chunk and max(chunk) < _BEYOND_LATIN and "<|" not in chunk and "\x1f" < min(chunk) and "\x7f" not in chunk and "\x85" not in chunk:
             words = _WORDS.findall(chunk.lower())
             if chunk.isascii():
                 return b"".join(map(self.word, words))

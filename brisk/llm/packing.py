@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import json
 import os
+import weakref
 from array import array
 from bisect import insort
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,8 @@ class SpaceTokenizer:
         byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
         ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.library = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.chunk = lru_cache(REMEMBERED)(self._chunk)
+        # a weak reference, so that the memory goes with the tokenizer, at the end of a task
+        self.chunk = lru_cache(REMEMBERED)(partial(SpaceTokenizer._chunk, weakref.proxy(self)))
 
     def _encode(self, text: str) -> bytes:
         ids = self.library.encode(text, allowed_special="all") if "<|" in text else self.library.encode_ordinary(text)

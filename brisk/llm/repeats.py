@@ -41,7 +41,7 @@ from brisk.session import table_path
 WINDOWS = (160, 16, 1)
 _GRAM = 8
 _STEP = 1 << 15
-_ROWS = 200_000
+_PART = 1 << 22  # bytes of text that a task hands on at a time
 _KEY = ["id", "text_hash", "base"]
 _RUNS = "id long, text_hash long, base long, open boolean, lo long, hi long, head long, tail long, around long"
 
@@ -164,37 +164,34 @@ def _ranked(work: Workspace, runs: DataFrame, name: str, *pair: str) -> DataFram
 
 def _cut(length: int):
     """Spark task: the bytes that the strings of each listed run cover."""
+    kind = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("base", pa.int64()), ("open", pa.bool_()), ("data", pa.binary())])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "text_hash", "base", "open", "data"]
         for batch in batches:
-            rows: dict[str, list] = {n: [] for n in names}
+            rows, size = [], 0
             for i in range(batch.num_rows):
                 data = batch.column("data")[i].as_buffer()
-                base = batch.column("base")[i].as_py()
-                for run in batch.column("runs")[i].as_py():
-                    start = run["lo"] - base
-                    rows["id"].append(batch.column("id")[i].as_py())
-                    rows["text_hash"].append(batch.column("text_hash")[i].as_py())
-                    rows["base"].append(run["lo"])
-                    rows["open"].append(run["open"])
-                    rows["data"].append(data[start : run["hi"] - base + length].to_pybytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[n], t) for n, t in zip(names, (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()), strict=True)],
-                names=names,
-            )
+                key, text_hash, base = (batch.column(n)[i].as_py() for n in _KEY)
+                for run in batch.column("runs")[i]:
+                    lo, hi = run["lo"].as_py(), run["hi"].as_py()
+                    rows.append((key, text_hash, lo, run["open"].as_py(), data[lo - base : hi - base + length].to_pybytes()))
+                    size += len(rows[-1][-1])
+                    if size > _PART:  # a text can have very many runs
+                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kind)], schema=kind)
+                        rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kind)], schema=kind)
 
     return task
 
 
 def _keyed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows with the key (id, text_hash), under which only equal rows meet."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
     return df.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"),
-        F.xxhash64(F.col(id_col), text).alias("text_hash"),
-        text.alias("data"),
-        F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
+        F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"),
+        F.col(text_col).alias("data"),
+        F.struct(*[F.col(f"`{c}`") for c in df.columns if c != text_col]).alias("row"),
     )
 
 
@@ -238,29 +235,32 @@ def repeated_starts(work: Workspace, texts: DataFrame, length: int) -> DataFrame
 
 def _kept(length: int, whole_characters: bool):
     """Spark task: each text without the bytes that its listed starts cover."""
+    spans_kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+
+    def without(text: bytes, merged: list[list[int]]) -> bytes:
+        edges = [0, *(x for span in merged for x in span), len(text)]
+        text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+        return text.decode("utf-8", "ignore").encode() if whole_characters else text
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, spans = [], []
-            for data, runs in zip(batch.column("data"), batch.column("runs"), strict=True):
-                merged: list[list[int]] = []
-                for run in sorted((r["lo"], r["hi"] + length) for r in runs.as_py() or ()):
-                    if merged and run[0] <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], run[1])
-                    else:
-                        merged.append(list(run))
-                text = data.as_buffer().to_pybytes()
-                if merged:
-                    edges = [0, *(x for span in merged for x in span), len(text)]
-                    text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                    if whole_characters:
-                        text = text.decode("utf-8", "ignore").encode()
-                kept.append(text)
-                spans.append([{"start": a, "stop": b} for a, b in merged])
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(kept, pa.binary()), pa.array(spans, kind)], names=["row", "kept", "spans"]
-            )
+            at = 0
+            while at < batch.num_rows:
+                kept, spans, size, begin = [], [], 0, at
+                while at < batch.num_rows and size < _PART:
+                    data, runs = batch.column("data")[at], batch.column("runs")[at]
+                    merged: list[list[int]] = []
+                    for run in sorted((r["lo"], r["hi"] + length) for r in runs.as_py() or ()):
+                        if merged and run[0] <= merged[-1][1]:
+                            merged[-1][1] = max(merged[-1][1], run[1])
+                        else:
+                            merged.append(list(run))
+                    text = data.as_buffer().to_pybytes() if data.is_valid else None
+                    kept.append(without(text, merged) if merged else text)
+                    spans.append([{"start": a, "stop": b} for a, b in merged])
+                    size, at = size + len(text or b""), at + 1
+                row = batch.column("row").slice(begin, at - begin)
+                yield pa.RecordBatch.from_arrays([row, pa.array(kept, pa.binary()), pa.array(spans, spans_kind)], names=["row", "kept", "spans"])
 
     return task
 
@@ -268,20 +268,21 @@ def _kept(length: int, whole_characters: bool):
 def remove_repeats(
     df: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False
 ) -> DataFrame:
-    """Each row of ``df`` as a struct ``row``, with ``kept`` (binary: the UTF-8
-    bytes of its text without every byte that lies in a ``length``-byte string
-    starting at two or more places of the corpus) and ``spans`` (the removed
-    byte ranges).
+    """Each row of ``df`` as a struct ``row`` of its other columns, with
+    ``kept`` (binary: the UTF-8 bytes of its text without every byte that lies
+    in a ``length``-byte string starting at two or more places of the corpus)
+    and ``spans`` (the removed byte ranges).
 
     Every occurrence is removed, the first included, and overlapping ones
-    count; strings never cross from one row to another. A null text counts as
-    empty, texts shorter than ``length`` stay whole, and repeated rows are
-    repeats of each other. With ``whole_characters`` a character of which some
-    bytes are removed goes altogether, so that ``kept`` is valid UTF-8.
+    count; strings never cross from one row to another. A null text repeats
+    nothing and stays null, texts shorter than ``length`` stay whole, and
+    repeated rows are repeats of each other. With ``whole_characters`` a
+    character of which some bytes are removed goes altogether, so that ``kept``
+    is valid UTF-8.
     """
     work = Workspace(df.sparkSession, "repeats")
     texts = _keyed(df, id_col, text_col)
-    found = repeated_starts(work, texts.select("id", "text_hash", "data"), length)
+    found = repeated_starts(work, texts.select("id", "text_hash", F.coalesce("data", F.lit("")).alias("data")), length)
     lists = found.groupBy("id", "text_hash").agg(F.collect_set(F.struct("lo", "hi")).alias("runs"))
     joined = texts.join(lists, ["id", "text_hash"], "left").select("row", "data", "runs")
     row = joined.schema["row"].dataType.simpleString()
@@ -293,10 +294,11 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     its size, the bytes and spans removed, and the SHA-256 of the rest."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    kept = F.coalesce("kept", F.lit(b""))
     return remove_repeats(docs).select(
         "row.doc_id",
-        F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
+        (F.octet_length(kept) + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.sha2(kept, 256).alias("kept_sha256"),
     )

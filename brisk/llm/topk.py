@@ -8,6 +8,8 @@ from both sides. Reading stops once few candidates can still be among the best
 k; their scores are then computed in full. The best of each block are merged.
 
 Queries and candidates meet block by block, so no task grows with the table.
+A candidate is copied once for every ``QUERIES`` queries, which costs far less
+than bounding that many scores.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brisk.llm.negatives import inner_products
 from brisk.llm.vectors import usable
 from brisk.llm.workspace import Workspace
 from brisk.session import table_path
 
-CANDIDATES = 8192
-QUERIES = 512
+#: Candidates and queries of a block, and queries that read the lists together.
+CANDIDATES, QUERIES, TOGETHER = 8192, 8192, 512
 
 
 class SortedLists:
@@ -51,8 +54,10 @@ class SortedLists:
 def best(points: np.ndarray, ids: np.ndarray, rows: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> list[np.ndarray]:
     """For each query the positions of its ``k`` best points, highest score
     first and the smaller id first among equals. ``own`` is the row that a
-    query leaves out."""
-    lists, found = SortedLists(points), [np.zeros(0, np.int64)] * len(queries)
+    query leaves out. Points and queries hold whole numbers."""
+    lists, found = SortedLists(points.astype(np.float64)), [np.zeros(0, np.int64)] * len(queries)
+    most = float(np.abs(points).max(initial=0)) * float(np.abs(queries).max(initial=0)) * points.shape[1]
+    slack = 0.0 if most < 2**53 else most * 2.0**-45  # bounds beyond that are rounded
     signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
     waiting, depth, n = np.arange(len(queries)), max(1, len(points) // 16), len(points)
     while len(waiting):
@@ -61,11 +66,11 @@ def best(points: np.ndarray, ids: np.ndarray, rows: np.ndarray, queries: np.ndar
         left_out = own[waiting][:, None] == rows
         lower[left_out] = upper[left_out] = -np.inf
         kth = np.partition(lower, n - k, axis=1)[:, n - k] if n > k else np.full(len(waiting), -np.inf)
-        able = (upper >= kth[:, None]) & ~left_out
+        able = (upper >= kth[:, None] - slack) & ~left_out
         done = (able.sum(1) <= 8 * k) | (depth == n)
         for i in np.flatnonzero(done):
             at = np.flatnonzero(able[i])
-            scores = points[at] @ queries[waiting[i]]
+            scores = inner_products(points[at], queries[waiting[i], None])[:, 0]
             found[waiting[i]] = at[np.lexsort((rows[at], ids[at], -scores))[:k]]
         waiting, depth = waiting[~done], min(n, 2 * depth)
     return found
@@ -78,12 +83,13 @@ def _search(k: int):
         points, queries = block[~block["query"]], block[block["query"]]
         if points.empty or queries.empty:
             return pd.DataFrame({"query_row": [], "query_id": [], "row": [], "id": [], "score": []})
-        values, wanted = (np.stack(x["vector"].to_numpy()).astype(np.float64) for x in (points, queries))
-        rows, ids = points["row"].to_numpy(), points["id"].to_numpy()
-        found = best(values, ids, rows, wanted, queries["row"].to_numpy(), k)
+        values, wanted = (np.stack(x["vector"].to_numpy()) for x in (points, queries))
+        rows, ids, own = points["row"].to_numpy(), points["id"].to_numpy(), queries["row"].to_numpy()
+        parts = [slice(i, i + TOGETHER) for i in range(0, len(wanted), TOGETHER)]
+        found = [f for part in parts for f in best(values, ids, rows, wanted[part], own[part], k)]
         who = np.repeat(np.arange(len(found)), [len(f) for f in found])
         at = np.concatenate(found)
-        scores = np.einsum("ij,ij->i", values[at], wanted[who]).astype(np.int64)
+        scores = np.einsum("ij,ij->i", values[at], wanted[who])
         return pd.DataFrame(
             {"query_row": queries["row"].to_numpy()[who], "query_id": queries["id"].to_numpy()[who], "row": rows[at], "id": ids[at], "score": scores}
         )
@@ -96,7 +102,8 @@ def top_scores(rows: DataFrame, k: int) -> DataFrame:
     of whole numbers, query boolean) that is a query the ``k`` other rows with
     the highest inner product, all if there are fewer. The smaller id wins
     between equal scores; null ids come last. Repeated rows are rows of their
-    own. Scores must stay below 2**53."""
+    own, and vectors of different lengths never meet. Scores must stay below
+    2**55; larger components raise an error."""
     work = Workspace(rows.sparkSession, "topk")
     none = 2**63 - 1
     rows = rows.select(F.coalesce("id", F.lit(none)).alias("id"), "vector", F.coalesce("query", F.lit(False)).alias("query"))
@@ -109,7 +116,10 @@ def top_scores(rows: DataFrame, k: int) -> DataFrame:
     every = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
     points = rows.withColumn("query", F.lit(False)).withColumn("i", F.explode(deal(blocks))).withColumn("j", F.explode(every(query_blocks)))
     queries = rows.where("query").withColumn("i", F.explode(every(blocks))).withColumn("j", F.explode(deal(query_blocks)))
-    found = points.unionByName(queries).groupBy("i", "j").applyInPandas(
+    # a stated number of partitions, since blocks are small but take long
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = points.unionByName(queries).withColumn("width", F.size("vector")).repartition(parts, "width", "i", "j")
+    found = met.groupBy("width", "i", "j").applyInPandas(
         _search(k), "query_row long, query_id long, row long, id long, score long"
     )
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "id", "row")

@@ -191,9 +191,9 @@ def _calibrate(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def learn(labelled: DataFrame, sample: int = SAMPLE) -> Lexicon:
-    """A lexicon from ``labelled`` (id, text, toxic 0 or 1). If there are more
-    than ``sample`` rows, those with the smallest hashed ids are taken."""
+def learn(labelled: DataFrame) -> Lexicon:
+    """A lexicon from ``labelled`` (text, toxic 0 or 1), which should be a
+    sample of bounded size, as that of :func:`learn_from_tables`."""
     work = Workspace(labelled.sparkSession, "toxicity")
     rows = work.save(labelled.where("toxic IN (0, 1) AND text IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic")), "sample")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
@@ -259,12 +259,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn_from_tables(spark: SparkSession, data_dir: str, sample: int = SAMPLE) -> Lexicon:
-    """A lexicon from the labelled documents that are not held out. The sample
-    of labels is small enough to be sent to every task, so no text is moved."""
+    """A lexicon from the labelled documents that are not held out; of more
+    than ``sample``, those with the smallest hashed ids. These labels are few
+    enough to be sent to every task, so no text is moved."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    return learn(docs.join(F.broadcast(labels), "doc_id"), sample)
+    return learn(docs.join(F.broadcast(labels), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,25 @@ CHUNKS = (
 )
 
 
+def open_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` and return its full address, under which workers find
+    the same store as Spark: with the default file system, mounts resolved.
+    Raises an error if workers can't write to such a store."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    address = store.resolvePath(path).toString()
+    scheme, _, rest = address.partition(":")
+    address = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + ":" + rest
+    if scheme == "file":
+        address = "file://" + rest.removeprefix("//")
+    try:
+        fs.FileSystem.from_uri(address)
+    except (ValueError, pa.ArrowInvalid) as e:
+        raise ValueError(f"archives can't be written to {address}; set spark.checkpoint.dir to a store that pyarrow knows") from e
+    return address
+
+
 def _head(row: dict, date: str) -> bytes:
     """The WARC and HTTP headers of a record. A revisit has the HTTP headers of
     the payload that it leaves out."""
@@ -94,9 +113,7 @@ def _write(folder: str, date: str):
 def write_archives(work: Workspace, records: DataFrame) -> DataFrame:
     """Write ``records`` (record_id, url, payload binary, payload_bytes,
     digest, refers_to) as archives; returns the manifest (path, bytes)."""
-    folder = f"{work.root}/archives"
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root, recursive=True)
+    folder = open_folder(records.sparkSession, f"{work.root}/archives")
     body = F.when(F.col("refers_to").isNull(), F.col("payload_bytes")).otherwise(0)
     last = F.greatest(F.ceil(body / CHUNK) - 1, F.lit(0)).cast("int")
     chunks = records.select("*", F.explode(F.sequence(F.lit(0), last)).alias("chunk"), last.alias("n"))
@@ -181,7 +198,7 @@ def read_archives(work: Workspace, manifest: DataFrame, with_data: bool = True)
     one for an empty payload. A revisit has one row without data, with the size
     and digest of the payload it refers to."""
     files = max(1, manifest.count())
-    return manifest.repartition(files).mapInArrow(_read(f"{work.root}/archives", with_data), CHUNKS)
+    return manifest.repartition(files).mapInArrow(_read(open_folder(manifest.sparkSession, f"{work.root}/archives"), with_data), CHUNKS)
 
 
 def link_revisits(records: DataFrame) -> DataFrame:
