@@ -27,11 +27,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without 400-byte strings that occur elsewhere. Untouched texts,
-    null ones included, stay as they are."""
-    text = F.when(F.size("spans") > 0, F.col("kept").cast("string")).otherwise(F.col("row.text"))
-    kept = repeats.remove_repeats(docs, whole_characters=True).withColumn("text", text)
-    size = F.when(F.size("spans") > 0, F.char_length("text")).otherwise(F.col("row.n_chars"))
-    new = {"text": F.col("text"), "n_chars": size.cast(docs.schema["n_chars"].dataType)}
+    null ones included, stay as they are; a column ``n_chars``, if there is one,
+    follows the text."""
+    kept = repeats.remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        size = F.when(F.size("spans") > 0, F.char_length("text")).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = size.cast(docs.schema["n_chars"].dataType)
     return kept.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
