@@ -27,8 +27,10 @@ from brisk.operators import cells as cell_ops
 from brisk.operators import evaluate
 from brisk.operators.aggregate import count_where, delay_profile
 from brisk.plans import (
+    aircraft,
     arrivals,
     cells,
+    delay_percentiles,
     flights,
     follows,
     imports,
@@ -102,13 +104,42 @@ def arrival_delay_prediction(spark, args):
     write_report(arrivals.monthly_errors(predicted), f"{args.output}/errors", ["year", "month"])
 
 
+def aircraft_delay_chains(spark, args):
+    _parquet(aircraft.delay_chains(_flights(spark, args).distinct()), args.output)
+
+
+def delay_percentile_report(spark, args):
+    """Percentiles of the flights in the input and, with ``--table``, of those
+    that an earlier run summed up there; ``summaries`` holds them all."""
+    found = delay_percentiles.delay_summaries(_flights(spark, args))
+    if args.table:
+        found = found.unionByName(spark.read.parquet(args.table))
+    _parquet(found, f"{args.output}/summaries")
+    _parquet(delay_percentiles.percentiles(spark.read.parquet(f"{args.output}/summaries")), f"{args.output}/report")
+
+
+def money_cycles(spark, args):
+    _parquet(transfers.money_cycles(spark, args.input), args.output)
+
+
+def article_search(spark, args):
+    """Search for the texts given with ``--queries``, one on a line, in the
+    index at ``--table``, or in a new one that is kept beside the results."""
+    if not args.queries:
+        raise SystemExit("article_search needs --queries FILE")
+    index = args.table or f"{args.output}/index"
+    if not args.table:
+        news.write_search_index(spark, args.input, index)
+    _parquet(news.find_articles(spark, index, spark.read.text(args.queries).toDF("query")), f"{args.output}/results")
+
+
 def load_csv_tables(spark, args):
     """Write the tables named with ``--csv`` and the number of rows and values
     of each of their columns."""
     names = list(args.csv or {})
     if not names:
         raise SystemExit("load_csv_tables needs --csv TABLE=PATH ...")
-    imports.import_csv_tables(spark, args.csv, f"{args.output}/tables")
+    imports.import_csv_tables(spark, args.csv, f"{args.output}/tables", not args.csv_single_line)
     write_report(imports.import_report(spark, f"{args.output}/tables", names), f"{args.output}/report", ["table_name", "column_name"])
 
 
@@ -152,6 +183,10 @@ def follow_graph_max_degree(spark, args):
     _parquet(follows.follow_graph_max_degree(spark, args.input), args.output)
 
 
+def follow_clustering(spark, args):
+    _parquet(follows.follow_clustering(spark, args.input), args.output)
+
+
 def follow_influence(spark, args):
     _parquet(follows.follow_influence(spark, args.input), args.output)
 
@@ -217,14 +252,14 @@ def tune_als(spark, args):
     _parquet(test_error, f"{args.output}/test_error")
 
 
-def _stream_job(run, keys, values, schema, **order):
+def _stream_job(run, keys, values, schema, **how):
     """A stream job: process all input present in ``--input`` (resuming from
     the progress saved under ``--output``), then snapshot the current table."""
 
     def job(spark, args):
         max_files = int(args.max_files) if args.max_files else None
         run(spark, args.input, work_dir=args.output, max_files=max_files)
-        covered = compact(spark, f"{args.output}/table", keys, values, schema, **order)
+        covered = compact(spark, f"{args.output}/table", keys, values, schema, **how)
         log.info("snapshot covers batches up to %s", covered)
 
     return job
@@ -253,7 +288,16 @@ JOBS: dict[str, Callable] = {
     "stream_news_word_count": _stream_job(
         streams.stream_news_word_count, ["word"], ["count"], "word string, count bigint"
     ),
+    "stream_rating_sessions": _stream_job(
+        streams.stream_rating_sessions, ["user_id", "first_ts"], ["last_ts", "ratings", "movie_ids"], streams.SESSIONS,
+        merge=streams.merge_sessions,
+    ),
     "weekday_delay_report": weekday_delay_report,
+    "aircraft_delay_chains": aircraft_delay_chains,
+    "delay_percentiles": delay_percentile_report,
+    "money_cycles": money_cycles,
+    "article_search": article_search,
+    "follow_clustering": follow_clustering,
     "monthly_cancellations": monthly_cancellations,
     "gender_pair_transfer_report": gender_pair_transfer_report,
     "transfer_amount_histogram": transfer_amount_histogram,
@@ -289,10 +333,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     parser.add_argument(
         "--csv", nargs="+", metavar="TABLE=PATH", help="read these tables, all that the job needs, from raw CSV files instead of --input"
     )
+    parser.add_argument("--csv-single-line", action="store_true", help="no CSV field holds a line break, so large files are split over tasks")
     parser.add_argument("--output", required=True, help="output location, replaced if present")
     parser.add_argument("--flights-csv", help="raw on-time CSV files instead of the flights table")
     parser.add_argument("--wiki-dump", help="MediaWiki export files instead of the wiki_pages table")
-    parser.add_argument("--table", help="existing cell table to merge writes into (cell_put)")
+    parser.add_argument("--table", help="earlier output to build on: a cell table (cell_put), summaries (delay_percentiles), an index (article_search)")
+    parser.add_argument("--queries", help="text file with one search on each line (article_search)")
     parser.add_argument("--users", help="comma-separated user ids for recommendations")
     parser.add_argument("--center", help="ego-graph centre vertex (movie_graph_report)")
     parser.add_argument("--max-files", help="files per micro-batch for the stream jobs")
@@ -301,7 +347,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         help="shuffle partitions; about total shuffle bytes / 200 MB, AQE coalesces small ones",
     )
     args = parser.parse_args(argv)
-    if not (args.input or args.csv or args.wiki_dump or args.flights_csv):
+    if not (args.input or args.csv or args.wiki_dump or args.flights_csv or (args.table and args.queries)):
         parser.error("--input or raw files are needed")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     session = spark or get_session(app_name=f"brisk-{args.job}", shuffle_partitions=args.shuffle_partitions)
@@ -309,7 +355,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         args.csv = dict(item.split("=", 1) for item in args.csv)
         if args.job != "load_csv_tables":
             args.input = scratch_path(session, "tables")
-            imports.import_csv_tables(session, args.csv, args.input)
+            imports.import_csv_tables(session, args.csv, args.input, not args.csv_single_line)
     JOBS[args.job](session, args)
 
 

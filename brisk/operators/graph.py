@@ -90,6 +90,24 @@ def degrees(pairs: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     return vertices.join(counts, "id", "left").withColumn("degree", F.coalesce("degree", F.lit(0)))
 
 
+def triangles(pairs: DataFrame) -> DataFrame:
+    """Rows (id, triangles) for the vertices of triangles in ``pairs`` (distinct,
+    a < b).
+
+    Each edge points to its busier end, so no vertex has more outgoing edges
+    than the root of twice their number. Two of them open a pair, which is looked
+    up among the edges; a hub opens hardly any."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    rank = lambda side: ends.select(F.col("id").alias(side), F.struct("n", "id").alias(f"_{side}"))
+    ranked = pairs.join(rank("a"), "a").join(rank("b"), "b")
+    low, high = F.least("_a", "_b"), F.greatest("_a", "_b")
+    edges = cut_lineage(ranked.select(low["id"].alias("src"), high["id"].alias("dst"), high.alias("rank")))
+    first = edges.select("src", F.col("dst").alias("mid"), F.col("rank").alias("_mid"))
+    open_pairs = first.join(edges, "src").where("_mid < rank").select("src", "mid", "dst")
+    closed = open_pairs.join(edges.select(F.col("src").alias("mid"), "dst"), ["mid", "dst"])
+    return closed.select(F.explode(F.array("src", "mid", "dst")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+
+
 def adjacency(pairs: DataFrame) -> DataFrame:
     """Directed ``(src, dst)`` rows in both directions, loops left out."""
     e = pairs.where(F.col("a") != F.col("b"))

@@ -53,6 +53,22 @@ def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return ranked.where(F.col("rank") <= k).select(F.col("a").alias("account"), "rank", "suggestion", "common")
 
 
+def follow_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every account its neighbours in the undirected follow graph, the
+    triangles it belongs to, and the share of its neighbours' pairs that are
+    linked. Self-follows add no link."""
+    pairs = cut_lineage(follow_pairs(spark, data_dir))
+    links = pairs.where("a <> b")
+    counts = graph.degrees(links, graph.endpoints(pairs)).join(graph.triangles(links), "id", "left")
+    n, found = F.col("degree"), F.coalesce("triangles", F.lit(0))
+    return counts.select(
+        F.col("id").alias("vertex_id"),
+        n.cast("bigint").alias("neighbours"),
+        found.cast("bigint").alias("triangles"),
+        F.when(n > 1, found / (n * (n - 1) / 2)).otherwise(0.0).alias("clustering"),
+    )
+
+
 def follow_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct follows between different accounts, the unordered pairs that
     follow each other both ways, and the share of follows that are returned."""

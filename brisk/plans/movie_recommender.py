@@ -14,7 +14,7 @@ from brisk.functions.keys import unit_hash_sql
 from brisk.operators.encode import dense_index
 from brisk.operators.recommend import als, top_items, top_items_all
 from brisk.operators.sampling import split_part
-from brisk.session import ensure_checkpoint_dir
+from brisk.session import cut_lineage, ensure_checkpoint_dir
 from brisk.sources.tables import load
 
 
@@ -51,7 +51,8 @@ def indexed_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """The tagged ratings with dense ``user`` and ``movie`` numbers, since the
     factorisation takes only ids that fit an int, and both mappings."""
     parts = rating_parts(spark, data_dir)
-    users, movies = dense_index(parts, "user_id", "user"), dense_index(parts, "movie_id", "movie")
+    # written once: training, lookup and the decoding of results all read them
+    users, movies = (cut_lineage(dense_index(parts, c, name)) for c, name in (("user_id", "user"), ("movie_id", "movie")))
     return parts.join(users, "user_id").join(movies, "movie_id"), users, movies
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from brisk.functions.text import punctuation_tokens, whitespace_words
 from brisk.operators.sampling import sample_by_key
+from brisk.operators.search import search, write_index
 from brisk.operators.text import hashed_tf_idf, kmeans, term_frequency, tf_idf, word_counts
+from brisk.session import cut_lineage
 from brisk.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -49,7 +51,23 @@ def news_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     # shuffle their whole text a second time
     news = load(spark, data_dir, "news").where(F.col("content").isNotNull())
     n = news.select("_c0").distinct().count()
-    return tf_idf(term_frequency(docs, "_c0", "tokens"), "_c0", n)
+    # written once, since both the counts and the document frequencies read it
+    return tf_idf(cut_lineage(term_frequency(docs, "_c0", "tokens")), "_c0", n)
+
+
+def write_search_index(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Index the text of all articles under ``path`` for :func:`find_articles`."""
+    write_index(articles(spark, data_dir).withColumnRenamed("_c0", "doc"), path)
+    titles = load(spark, data_dir, "news").select("_c0", "title").dropDuplicates(["_c0"])
+    titles.write.mode("overwrite").parquet(f"{path}/titles")
+
+
+def find_articles(spark: SparkSession, path: str, queries: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best articles of a written index for each free text in
+    ``queries`` (query), with their titles. The articles' text isn't read."""
+    asked = queries.select("query").distinct().withColumn("tokens", punctuation_tokens("query"))
+    found = search(spark, path, asked, k).withColumnRenamed("doc", "_c0")
+    return found.join(spark.read.parquet(f"{path}/titles"), "_c0").select("query", "rank", "_c0", "title", "score")
 
 
 def clustered_news(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brisk.functions.money import MONEY, amount_after_prefix, strict_dollars
 from brisk.operators.aggregate import bucket_histogram, pair_flow
+from brisk.operators.cycles import timed_cycles
 from brisk.sources.files import drop_header_rows
 from brisk.sources.tables import load
 
@@ -101,6 +102,21 @@ def transfer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_transfers(parse_transfers(transfer_rows(spark, data_dir)))
 
 
+def money_cycles(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Money that came back to its sender within ``days``: chains of two to
+    four successive transfers between different accounts. ``returned`` is the
+    smallest amount, the most that can have gone all the way round."""
+    rows = load_transfers(spark, data_dir).select(F.col("id_from").alias("src"), F.col("id_to").alias("dst"), "date", "index", "amount")
+    path = timed_cycles(rows, days)
+    return path.select(
+        F.col("path.index").alias("transfers"),
+        F.col("path.src").alias("accounts"),
+        F.col("path")[0]["date"].alias("first_date"),
+        F.element_at("path", -1)["date"].alias("last_date"),
+        F.array_min("path.amount").alias("returned"),
+    )
+
+
 def account_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and month with transfers: the money received and sent, and
     the balance at the month's end, counted from 0."""

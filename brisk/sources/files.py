@@ -57,19 +57,20 @@ def read_csv(
     return reader.csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
     """CSV files with the columns and types of ``schema``, in that order.
 
     Header lines, in which every field equals its column's name, are dropped
     wherever they stand. Empty fields are NULL; all other text is kept as it
     is, line breaks within quotes included. For their sake a file is read by
-    one task, so a large table should come as many files.
+    one task. Without such line breaks, set ``multi_line`` to false: Spark then
+    splits a large file over many tasks.
     """
     kinds = StructType.fromDDL(schema)
     rows = (
         spark.read.schema(StructType([StructField(f.name, StringType()) for f in kinds]))
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("lineSep", "\n")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -84,50 +84,59 @@ def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
     return None if row is None else int(row)
 
 
-def current(
-    spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str,
-    order: Sequence[str] = (BATCH,),
-) -> DataFrame:
-    """The table as of the last batch: each key's row from its latest batch, or
-    the greatest in ``order`` over all batches.
-
-    Reads the newest snapshot (if any) and only the batches written after it,
-    so the work does not grow with the number of batches once snapshots are
-    taken (see :func:`compact`)."""
+def written(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The newest snapshot's rows (if there is one) and those of the batches
+    written after it, each with the number of its batch."""
     upto = _latest_snapshot(spark, output)
     parts = []
     if upto is not None:
         snap = spark.read.parquet(_snapshot_root(output)).where(F.col("upto") == upto)
         parts.append(snap.withColumn(BATCH, F.lit(upto)).drop("upto"))
     try:
-        written = spark.read.parquet(output)
+        batches = spark.read.parquet(output)
         if upto is not None:
-            written = written.where(F.col(BATCH) > upto)
-        parts.append(written)
+            batches = batches.where(F.col(BATCH) > upto)
+        parts.append(batches)
     except AnalysisException:
         pass
     if not parts:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], f"{schema}, {BATCH} int")
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p, allowMissingColumns=True)
+    return rows
+
+
+def current(
+    spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str,
+    order: Sequence[str] = (BATCH,),
+) -> DataFrame:
+    """The table as of the last batch: each key's row from its latest batch, or
+    the greatest in ``order`` over all batches.
+
+    Reads the newest snapshot (if any) and only the batches written after it,
+    so the work does not grow with the number of batches once snapshots are
+    taken (see :func:`compact`)."""
+    rows = written(spark, output, schema)
     return latest_per_key(rows, keys, order, [v for v in values if v not in order]).select(*keys, *values)
 
 
 def compact(
     spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str,
-    order: Sequence[str] = (BATCH,),
+    order: Sequence[str] = (BATCH,), merge: Callable[[DataFrame], DataFrame] | None = None,
 ) -> int | None:
     """Write the current table as a snapshot covering every batch so far
     (``<output>_snapshots/upto=<batch>``); nothing is deleted. Returns the
-    batch id covered, or None when there is nothing to compact."""
+    batch id covered, or None when there is nothing to compact. ``merge`` makes
+    the table from all written rows where these add up instead of replacing
+    each other."""
     try:
         last = spark.read.parquet(output).agg(F.max(BATCH)).collect()[0][0]
     except AnalysisException:
         return None
     if last is None or last == _latest_snapshot(spark, output):
         return None
-    table = current(spark, output, keys, values, schema, order)
+    table = merge(written(spark, output, schema)) if merge else current(spark, output, keys, values, schema, order)
     table.write.mode("overwrite").parquet(f"{_snapshot_root(output)}/upto={int(last)}")
     return int(last)
 

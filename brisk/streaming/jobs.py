@@ -1,5 +1,5 @@
 """Incremental versions of the delay profile, transfer flow, cell upsert,
-hourly rating counts and news word counts.
+hourly rating counts and news word counts, and rating sessions.
 
 Each ``*_updates`` function builds the streaming aggregation from a stream;
 each query function runs it over a table's files until all present input is
@@ -9,7 +9,7 @@ processed, then returns the current result table. Passing the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisk.functions.money import amount_after_prefix, rounded_mean_cents
@@ -19,7 +19,7 @@ from brisk.operators.cells import CELL, current_cells
 from brisk.session import table_path
 from brisk.sources.files import drop_header_rows
 from brisk.sources.tables import SCHEMAS
-from brisk.streaming.common import current, file_stream, run_to_end, work_folders
+from brisk.streaming.common import current, file_stream, run_to_end, work_folders, written
 
 
 def _source(spark: SparkSession, data_dir: str, table: str, max_files: int | None) -> DataFrame:
@@ -128,6 +128,57 @@ def stream_hourly_rating_counts(
     )
 
 
+# -- rating sessions --------------------------------------------------------
+
+SESSION_GAP = 24 * 3600
+SESSIONS = "user_id bigint, first_ts bigint, last_ts bigint, ratings bigint, movie_ids array<bigint>"
+
+
+def merge_sessions(parts: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Sessions from parts of them (as ``SESSIONS``) in any order: two parts of
+    a user belong together if at most ``gap`` seconds lie between them."""
+    order = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
+    before = F.max("last_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce((F.col("first_ts") - before > gap).cast("int"), F.lit(1))
+    numbered = parts.withColumn("_new", new).withColumn("_nth", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "_nth").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("ratings").alias("ratings"),
+        F.array_distinct(F.flatten(F.collect_list("movie_ids"))).alias("movie_ids"),
+    ).drop("_nth")
+
+
+def session_parts(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """A user's ratings within one stretch of ``gap`` seconds are always in one
+    session, so they are summed up before any sorting; a user with very many
+    ratings leaves few rows."""
+    stretch = F.floor(F.col("ts") / gap).alias("stretch") if gap else F.col("ts").alias("stretch")
+    return ratings.groupBy("user_id", stretch).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("ratings"), F.collect_set("movie_id").alias("movie_ids")
+    ).drop("stretch")
+
+
+def stream_rating_sessions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int | None = None, gap: int = SESSION_GAP
+) -> DataFrame:
+    """Each user's ratings in sessions that pauses of more than ``gap`` seconds
+    divide.
+
+    A row may be late by any time and still close the gap between two old
+    sessions, so no watermark could ever end one. The stream therefore keeps no
+    state: each batch leaves the sessions of its own rows, and those of all
+    batches are merged on reading."""
+    output, checkpoint = work_folders(spark, "rating-sessions", work_dir)
+    reduce = lambda batch: merge_sessions(session_parts(batch, gap), gap)
+    run_to_end(_source(spark, data_dir, "ratings", max_files), output, checkpoint, reduce=reduce)
+    return merge_sessions(written(spark, output, SESSIONS), gap).select(
+        "user_id",
+        F.timestamp_seconds("first_ts").alias("session_start"),
+        F.timestamp_seconds("last_ts").alias("session_end"),
+        "ratings",
+        F.size("movie_ids").cast("bigint").alias("movies"),
+    )
+
+
 # -- news word counts ---------------------------------------------------------
 
 def word_count_updates(news: DataFrame) -> DataFrame:
@@ -144,6 +195,17 @@ def stream_news_word_count(
     return current(spark, output, ["word"], ["count"], "word string, count bigint")
 
 
+# DuckDB statement of the sessions, over a view named ``ratings``.
+RATING_SESSIONS_SQL = """
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS session_start, make_timestamp(max(ts) * 1000000) AS session_end,
+       count(*) AS ratings, count(DISTINCT movie_id) AS movies
+FROM (
+  SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS nth FROM (
+    SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= 86400 THEN 0 ELSE 1 END AS new FROM ratings
+  )
+) GROUP BY user_id, nth
+"""
+
 # DuckDB statement of the final hourly table, over a view named ``ratings``.
 HOURLY_RATING_COUNTS_SQL = """
 SELECT make_timestamp(CAST(floor(ts / 3600) * 3600 AS BIGINT) * 1000000) AS window_start,

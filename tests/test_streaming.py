@@ -3,7 +3,9 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
+from brisk.jobs import main
 from brisk.plans import cells, flights, news, transfers
 from brisk.sources.tables import load
 from brisk.streaming import jobs
@@ -36,6 +38,24 @@ def test_hourly_counts_match_sql(spark):
     assert_matches_sql(got, d, jobs.HOURLY_RATING_COUNTS_SQL, ["ratings"])
 
 
+def test_sessions_match_sql(spark):
+    d = data_dir(SCALE)
+    assert_matches_sql(jobs.stream_rating_sessions(spark, d), d, jobs.RATING_SESSIONS_SQL, ["ratings"])
+
+
+def test_sessions_with_late_rows_a_restart_and_a_snapshot(spark, tmp_dir):
+    """Every third row arrives long after the others, which closes gaps."""
+    ratings = load(spark, data_dir(SCALE), "ratings").withColumn("part", F.pmod(F.xxhash64("user_id", "ts", "movie_id"), F.lit(3)))
+    live, work = os.path.join(tmp_dir, "live", "ratings.parquet"), os.path.join(tmp_dir, "work")
+    for part in range(3):
+        ratings.where(F.col("part") == part).drop("part").write.mode("append").parquet(live)
+        if part < 2:
+            job = ["stream_rating_sessions", "--input", os.path.dirname(live), "--output", work]
+            main(job, spark=spark)  # takes a snapshot as well
+    got = jobs.stream_rating_sessions(spark, os.path.dirname(live), work)
+    assert_matches_sql(got, data_dir(SCALE), jobs.RATING_SESSIONS_SQL, ["ratings"])
+
+
 def _split_table(spark, d, table, folder, parts=4):
     staging = os.path.join(folder, "staging")
     load(spark, d, table).repartition(parts).write.parquet(staging)
