@@ -187,6 +187,14 @@ def follow_clustering(spark, args):
     _parquet(follows.follow_clustering(spark, args.input), args.output)
 
 
+def follow_communities(spark, args):
+    """Every account's community, and the size and modularity of each."""
+    _parquet(follows.follow_communities(spark, args.input), f"{args.output}/members")
+    report = follows.community_report(spark, args.input, spark.read.parquet(f"{args.output}/members"))
+    _parquet(report, f"{args.output}/communities")
+    log.info("modularity %.4f", spark.read.parquet(f"{args.output}/communities").agg(F.sum("modularity")).first()[0] or 0.0)
+
+
 def follow_influence(spark, args):
     _parquet(follows.follow_influence(spark, args.input), args.output)
 
@@ -298,6 +306,7 @@ JOBS: dict[str, Callable] = {
     "money_cycles": money_cycles,
     "article_search": article_search,
     "follow_clustering": follow_clustering,
+    "follow_communities": follow_communities,
     "monthly_cancellations": monthly_cancellations,
     "gender_pair_transfer_report": gender_pair_transfer_report,
     "transfer_amount_histogram": transfer_amount_histogram,

@@ -361,11 +361,12 @@ def seeded_pivots(vertices: DataFrame, count: int, seed: int) -> DataFrame:
     return vertices.select("id").orderBy(unit_hash(seed, "id"), "id").limit(count)
 
 
-def ego(vertices: DataFrame, adj: DataFrame, center: str, radius: int) -> DataFrame:
+def ego(vertices: DataFrame, adj: DataFrame, center: str, radius: int, materialised: bool = False) -> DataFrame:
     """Vertices within ``radius`` hops of ``center`` with their ``hops``; an
     unknown center gives no rows. Each hop joins the last one's vertices,
-    spread over all tasks, with the adjacency list."""
-    edges = traversal_edges(adj)
+    spread over all tasks, with the adjacency list; ``materialised`` says that
+    ``adj`` reads a checkpointed frame."""
+    edges = traversal_edges(adj, materialised=materialised)
     level = cut_lineage(vertices.where(F.col("id") == F.lit(center)).select("id", F.lit(0).alias("hops")))
     found = level
     for hop in range(1, radius + 1):

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brisk.operators import graph
+from brisk.operators import communities, graph
 from brisk.operators.aggregate import arg_max
+from brisk.operators.encode import dense_index
 from brisk.session import cut_lineage
 from brisk.sources.tables import load
 
@@ -69,6 +70,27 @@ def follow_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def follow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of every account in the undirected follow graph, named by
+    its smallest id. Members are linked more among themselves than with others,
+    and each is linked to all of them by way of members."""
+    pairs = cut_lineage(follow_pairs(spark, data_dir))
+    index = cut_lineage(dense_index(graph.endpoints(pairs), "id", "v"))
+    a, b = (index.select(F.col("id").alias(c), F.col("v").alias(f"_{c}")) for c in ("a", "b"))
+    links = pairs.where("a <> b").join(a, "a").join(b, "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+    found = communities.communities(index.select(F.col("v").alias("id")), links)
+    named = index.join(found.select(F.col("id").alias("v"), "c"), "v")
+    names = named.groupBy("c").agg(F.min("id").alias("community"))
+    return named.join(names, "c").select(F.col("id").alias("vertex_id"), "community")
+
+
+def community_report(spark: SparkSession, data_dir: str, found: DataFrame) -> DataFrame:
+    """Members of each of the communities ``found`` and what it adds to the
+    division's modularity."""
+    links = follow_pairs(spark, data_dir).where("a <> b")
+    return communities.modularity(links, found.withColumnRenamed("vertex_id", "id"))
+
+
 def follow_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct follows between different accounts, the unordered pairs that
     follow each other both ways, and the share of follows that are returned."""

@@ -119,9 +119,9 @@ def actor_peak_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ego(spark: SparkSession, data_dir: str, center: str, radius: int):
     vertices, pairs = _graph(spark, data_dir)
-    vertices, pairs = cut_lineage(vertices), cut_lineage(pairs)
+    pairs = cut_lineage(pairs)
     ids = vertices.select(F.col("vertex_id").alias("id"))
-    members = cut_lineage(graph.ego(ids, graph.adjacency(pairs), center, radius))
+    members = graph.ego(ids, graph.adjacency(pairs), center, radius, materialised=True)
     inner = cut_lineage(graph.induced_pairs(pairs, members))
     return vertices, members, inner
 

@@ -98,6 +98,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_step(df: DataFrame) -> DataFrame:
+    """``df`` written to a fresh folder under the checkpoint root and read back.
+
+    Like :func:`cut_lineage`, but Spark then knows the result's real size. A
+    checkpoint keeps the estimate of the plan it came from, and where a loop
+    joins its state with itself, these estimates multiply each round until
+    planning alone takes minutes."""
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint root."""
     root = checkpoint_root(spark)
