@@ -15,6 +15,10 @@ from brisk.llm.workspace import Workspace
 from brisk.session import table_path
 
 
+#: Bytes of a repeated passage, at least: fifty short words.
+PASSAGE = 250
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold, by a lexicon learned from labels."""
     return toxicity.keep_clean(docs, toxicity.learn_from_tables(spark, sf_dir))
@@ -26,10 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without 400-byte strings that occur elsewhere. Untouched texts,
+    """Documents without passages that occur elsewhere. Untouched texts,
     null ones included, stay as they are; a column ``n_chars``, if there is one,
     follows the text."""
-    kept = repeats.remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+    kept = repeats.remove_repeats(docs, PASSAGE, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         size = F.when(F.size("spans") > 0, F.char_length("text")).otherwise(F.col("row.n_chars"))
