@@ -179,6 +179,18 @@ def wiki_text_extraction(spark, args):
     _small_json(spark, {"skipped_revisions": int(skipped)}, f"{args.output}/skipped")
 
 
+def wiki_revision_changes(spark, args):
+    """What each revision changed, with the edits that make it from the words
+    of the revision before."""
+    pages = read_wiki_dump(spark, args.wiki_dump) if args.wiki_dump else load(spark, args.input, "wiki_pages")
+    _parquet(wiki.revision_changes(pages), args.output)
+
+
+def wiki_link_targets(spark, args):
+    pages = read_wiki_dump(spark, args.wiki_dump) if args.wiki_dump else load(spark, args.input, "wiki_pages")
+    _parquet(wiki.link_targets(pages), args.output)
+
+
 def follow_graph_max_degree(spark, args):
     _parquet(follows.follow_graph_max_degree(spark, args.input), args.output)
 
@@ -242,6 +254,10 @@ def attrition_tree(spark, args):
     _parquet(hits, f"{args.output}/hits")
 
 
+def attrition_hazards(spark, args):
+    _parquet(staff.attrition_hazards(spark, args.input), args.output)
+
+
 def compare_classifiers(spark, args):
     _parquet(staff.compare_classifiers(spark, args.input), args.output)
 
@@ -322,12 +338,15 @@ JOBS: dict[str, Callable] = {
     "latest_ratings": latest_ratings,
     "word_count": word_count,
     "wiki_text_extraction": wiki_text_extraction,
+    "wiki_revision_changes": wiki_revision_changes,
+    "wiki_link_targets": wiki_link_targets,
     "follow_graph_max_degree": follow_graph_max_degree,
     "movie_graph_report": movie_graph_report,
     "movie_recommendations": movie_recommendations,
     "artist_recommendations": artist_recommendations,
     "similar_artists": similar_artists,
     "attrition_tree": attrition_tree,
+    "attrition_hazards": attrition_hazards,
     "compare_classifiers": compare_classifiers,
     "news_clustering": news_clustering,
     "wiki_cluster_then_classify": wiki_cluster_then_classify,

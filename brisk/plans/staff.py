@@ -1,5 +1,6 @@
 """Employee-attrition data: stand-in scoring, feature inspection, repeatable
-sampling and splitting, category coding, and tree / forest / SVM models."""
+sampling and splitting, category coding, tree / forest / SVM models, and the
+risk of leaving over time."""
 
 from __future__ import annotations
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from brisk.functions.keys import unit_hash_sql
 from brisk.operators import evaluate
 from brisk.operators.encode import category_codes, encode_categories, nominal
+from brisk.operators.hazards import hazard_ratios
 from brisk.operators.models import RULES, assemble, decision_tree, linear_svm, random_forest, tree_nodes
 from brisk.operators.sampling import downsample_class, split_by_key, split_part
 from brisk.sources.tables import load
@@ -187,6 +189,22 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def attrition_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each trait multiplies the risk of leaving, from the years until
+    employees left and the years that others have stayed so far. Departments
+    and salaries have a 0/1 feature per value, such as ``salary=low``."""
+    staff = complete_employees(spark, data_dir)
+    staff = staff.select("*", *[F.lower(F.trim(c)).alias(f"{c}_value") for c in TEXT_FEATURES])
+    features = [c for c in NUMERIC_FEATURES if c != "tenure"] + FLAG_FEATURES
+    columns = {c: F.col(c) for c in features}
+    for c in TEXT_FEATURES:
+        values = [r[0] for r in staff.select(f"{c}_value").distinct().orderBy(f"{c}_value").collect()]
+        columns |= {f"{c}={v}": F.col(f"{c}_value") == v for v in values}
+    coded = staff.select("tenure", LABEL, *[x.cast("double").alias(c) for c, x in columns.items()])
+    ratios = hazard_ratios(coded, "tenure", LABEL, list(columns))
+    return spark.createDataFrame(list(ratios.items()), "feature string, hazard_ratio double")
+
+
 _STAND_IN = "(SELECT DISTINCT ON (id) * FROM staff)"
 # DuckDB statements over a view named ``staff``.
 CONFUSION_MATRIX_SQL = f"""
