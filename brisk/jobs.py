@@ -239,6 +239,10 @@ def similar_artists(spark, args):
     _parquet(plays.similar_artists(spark, args.input), args.output)
 
 
+def artists_heard_together(spark, args):
+    _parquet(plays.artists_heard_together(spark, args.input), args.output)
+
+
 def attrition_tree(spark, args):
     employees = staff.employees(spark, args.input)
     _parquet(employees.groupBy("department").count(), f"{args.output}/departments")
@@ -345,6 +349,7 @@ JOBS: dict[str, Callable] = {
     "movie_recommendations": movie_recommendations,
     "artist_recommendations": artist_recommendations,
     "similar_artists": similar_artists,
+    "artists_heard_together": artists_heard_together,
     "attrition_tree": attrition_tree,
     "attrition_hazards": attrition_hazards,
     "compare_classifiers": compare_classifiers,

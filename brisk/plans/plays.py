@@ -1,8 +1,9 @@
-"""Listening data: dense ids, repeatable samples, artist popularity and an
-implicit-feedback recommender."""
+"""Listening data: dense ids, repeatable samples, artist popularity, artists
+heard together and an implicit-feedback recommender."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from brisk.functions.keys import unit_hash_sql
 from brisk.operators.encode import dense_index
 from brisk.operators.evaluate import mean_squared_error
+from brisk.operators.itemsets import association_rules, frequent_sets
 from brisk.operators.recommend import als, top_items
 from brisk.operators.sampling import sample_by_key
 from brisk.session import ensure_checkpoint_dir
@@ -145,6 +147,21 @@ def similar_artists(spark: SparkSession, data_dir: str, k: int = 10, min_shared:
     return ranked.select("artist_id", "rank", "similar_id", "shared", "similarity")
 
 
+def artists_heard_together(
+    spark: SparkSession, data_dir: str, share: float = 0.02, least: int = 10, confidence: float = 0.3
+) -> DataFrame:
+    """Who hears one or two artists (``given``) often hears ``artist_id`` too:
+    the listeners of all of them, the share of the listeners of ``given``
+    (at least ``confidence``), and how many times that of all listeners it is.
+    Artists count as heard together from ``share`` of all listeners, and never
+    from fewer than ``least``."""
+    plays = _plays(spark, data_dir).where("artist_id IS NOT NULL")
+    listeners = plays.agg(F.count_distinct("user_sha1")).first()[0]
+    sets = frequent_sets(plays, "user_sha1", "artist_id", max(least, math.ceil(share * listeners)))
+    rules = association_rules(sets, listeners).where(F.col("confidence") >= confidence)
+    return rules.select("given", F.col("item").alias("artist_id"), F.col("count").alias("listeners"), "confidence", "lift")
+
+
 SIMILAR_ARTISTS_SQL = """
 WITH h AS (SELECT DISTINCT user_sha1, artist_id FROM plays WHERE artist_id IS NOT NULL AND user_sha1 IS NOT NULL),
      n AS (SELECT artist_id, count(*) AS n FROM h GROUP BY 1),

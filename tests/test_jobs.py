@@ -141,3 +141,14 @@ def test_attrition_job_reports(spark, tmp_dir):
     assert levels.where("value IS NOT NULL").count() == want
     assert "If (feature" in spark.read.text(f"{out}/rules").collect()[0].value
     assert spark.read.parquet(f"{out}/hits").count() > 0
+
+
+@pytest.mark.parametrize("job", ["wiki_revision_changes", "wiki_link_targets", "attrition_hazards", "artists_heard_together"])
+def test_table_jobs_replace_their_output(spark, tmp_dir, job):
+    out = os.path.join(tmp_dir, "out")
+    sizes = []
+    for _ in range(2):
+        jobs.main([job, "--input", data_dir("sf0.001"), "--output", out], spark=spark)
+        sizes.append(spark.read.parquet(out).count())
+    assert sizes[0] == sizes[1]
+    assert "edits" in spark.read.parquet(out).columns or job != "wiki_revision_changes"
