@@ -31,6 +31,7 @@ from brisk.plans import (
     arrivals,
     cells,
     delay_percentiles,
+    documents,
     flights,
     follows,
     imports,
@@ -171,6 +172,10 @@ def word_count(spark, args):
     write_lines(counts, F.concat_ws("\t", "word", F.col("count").cast("string")), args.output)
 
 
+def repeated_passages_report(spark, args):
+    _parquet(documents.repeated_passages_report(spark, args.input), args.output)
+
+
 def wiki_text_extraction(spark, args):
     pages = read_wiki_dump(spark, args.wiki_dump) if args.wiki_dump else load(spark, args.input, "wiki_pages")
     write_lines(wiki.extracted_revisions(pages), F.col("content"), f"{args.output}/text")
@@ -341,6 +346,7 @@ JOBS: dict[str, Callable] = {
     "cell_put": cell_put,
     "latest_ratings": latest_ratings,
     "word_count": word_count,
+    "repeated_passages_report": repeated_passages_report,
     "wiki_text_extraction": wiki_text_extraction,
     "wiki_revision_changes": wiki_revision_changes,
     "wiki_link_targets": wiki_link_targets,

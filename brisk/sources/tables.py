@@ -52,6 +52,7 @@ SCHEMAS: dict[str, str] = {
         "billing int"
     ),
     "follows": "source_id string, target_id string",
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
 
