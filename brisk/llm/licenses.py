@@ -14,13 +14,19 @@ marked name. In a template without marks, a notice that covers a share c lacks a
 most 1 - c of the words, so it contains one of the template's longest words, just
 more than may be lacking.
 
-SPDX-License-Identifier lines need no template; each licence they list counts.
+Short licences are also aligned as whole texts. Where several templates match at
+one place, the one with the most words in place tells the licence, so a complete
+text counts as such and its opening alone as the notice that it is.
+
+A licence joined to a notice ("under the MIT License or the Apache License 2.0")
+counts as well. SPDX-License-Identifier lines need no template; each licence they
+list counts.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brisk.llm.license_texts import TEXTS
 from brisk.session import table_path
 
 COVERAGE = 0.8
@@ -38,6 +45,8 @@ _ID = r"[A-Za-z0-9]+(?:[.\-][A-Za-z0-9]+)*\+?"
 _SPDX = re.compile(rf"(?i:spdx-license-identifier):[ \t]*(\(*{_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{_ID}\)*)*)")
 _SPDX_ID = re.compile(rf"(WITH[ \t]+)?({_ID})")
 _ANY_VERSION = re.compile(r"(?:-only|-or-later|\+)$", re.IGNORECASE)
+#: What stands between a notice and another licence that belongs to it.
+_JOINED = re.compile(r"[\s,()\"]*(?:and/or|and|or|/|&)\s*(?:under\s+)?(?:the\s+|an?\s+)?")
 #: Words of names that most texts contain, so that they say little about a place.
 _FREQUENT = {"under", "the", "of"}
 
@@ -101,6 +110,14 @@ _NAMES = {
     "AGPL-3.0": _gnu("Affero ", "AGPL", "3.0"),
     "MPL-2.0": ["under the [Mozilla Public License, version 2.0]"],
     "BSD": ["under the [BSD License]", "under the [BSD 3-Clause License]", "under the [BSD 2-Clause License]"],
+    "EPL-2.0": ["under the [Eclipse Public License 2.0]", "under the [Eclipse Public License (EPL), version 2.0]", "under [EPL 2.0]"],
+    "EPL-1.0": ["under the [Eclipse Public License 1.0]", "under the [Eclipse Public License (EPL), version 1.0]", "under [EPL 1.0]"],
+    "BSL-1.0": ["under the [Boost Software License, version 1.0]", "under the [Boost Software License]"],
+    "EUPL-1.2": ["under the [European Union Public License, version 1.2]", "under the [EUPL, version 1.2]", "under [EUPL 1.2]"],
+    "EUPL-1.1": ["under the [European Union Public License, version 1.1]", "under the [EUPL, version 1.1]", "under [EUPL 1.1]"],
+    "ISC": ["under the [ISC License]"],
+    "Zlib": ["under the [zlib License]", "under the [zlib/libpng License]"],
+    "Unlicense": ["under the [Unlicense]"],
     "CC0-1.0": ["under [CC0 1.0]", "under the [Creative Commons Zero 1.0]", "under the [Creative Commons CC0 1.0]"],
     **{f"CC-{terms}-{version}": _creative_commons(terms, version) for terms in _TERMS for version in _CC_VERSIONS},
 }
@@ -148,6 +165,8 @@ _PASSAGES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction, including without limitation the rights to "
         "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "[is MIT licensed]",
+        *[f"[{word} under MIT]" for word in ("licensed", "released", "distributed")],
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0].",
@@ -161,12 +180,17 @@ _PASSAGES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "Unlicense": ["This is [free and unencumbered software released into the public domain]."],
 }
 
-#: Notices by SPDX identifier, with the words that name the licence in brackets.
+#: Notices and texts by SPDX identifier, with the words that name the licence in brackets.
 NOTICES = {
-    license: [f"{opening} {name}." for name in _NAMES.get(license, []) for opening in _OPENINGS] + _PASSAGES.get(license, [])
-    for license in {**_NAMES, **_PASSAGES}
+    license: [
+        *[f"{opening} {name}." for name in _NAMES.get(license, []) for opening in _OPENINGS],
+        *_PASSAGES.get(license, []),
+        *[text for name, text in TEXTS.items() if name == license],
+    ]
+    for license in {**_NAMES, **_PASSAGES, **TEXTS}
 }
 
 
@@ -196,7 +220,7 @@ def _identifiers(text: str) -> list[dict]:
             name = _ANY_VERSION.sub("", m[2])
             if m[1] or name in ("AND", "OR", "NONE", "NOASSERTION"):  # an exception is no licence
                 continue
-            hits.append({"license": _SPELLING.get(name.lower(), name), "coverage": 1.0, "start": m.start(2) if start is None else start, "stop": m.end()})
+            hits.append({"license": _SPELLING.get(name.lower(), name), "coverage": 1.0, "start": m.start(2) if start is None else start, "stop": m.end(), "place": (m.start(2), m.end()), "matched": 0})
             start = None
     return hits
 
@@ -242,6 +266,17 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def _continued(text: str, hits: list[dict], names: set[tuple[int, int, str, int]]) -> list[dict]:
+    """The licence names that are joined to a notice, or to a name joined to one."""
+    ends, out = sorted(h["stop"] for h in hits), []
+    for start, stop, name, size in sorted(names):
+        at = bisect_right(ends, start) - 1
+        if at >= 0 and _JOINED.fullmatch(text, ends[at], start):
+            insort(ends, stop)
+            out.append({"license": name, "coverage": 1.0, "start": start, "stop": stop, "place": (start, stop), "matched": size})
+    return out
+
+
 class Scanner:
     """Finds the notices of ``notices`` (name to texts) in a text."""
 
@@ -285,8 +320,9 @@ class Scanner:
 
     def scan(self, text: str) -> list[dict]:
         """Notices as license, coverage, and start and stop in characters. Of
-        those that overlap, the one with the highest coverage stays, then the
-        longest."""
+        those whose names overlap (without a marked name: which overlap), the one
+        with the most words in place stays, then the one with the highest coverage.
+        Notices of two licences can share their opening words."""
         lower = text.lower()
         if len(lower) != len(text):  # a letter with a longer lower case would shift what follows
             lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
@@ -297,9 +333,10 @@ class Scanner:
             return identified  # no word begins like a seed
         spots = _words(lower)
         words, hits, done = [w for _, _, w in spots], identified, {}
+        names = set()  # places of names without a notice around them
         for at, word in enumerate(words):
             for t, i, a, b in self.seeds.get(word, ()):
-                name, template, _ = self.templates[t]
+                name, template, marked = self.templates[t]
                 start = at - i + a
                 if at < done.get(t, 0) or start < 0 or words[start : start + b - a] != template[a:b]:
                     continue
@@ -308,12 +345,17 @@ class Scanner:
                 if covered >= self.coverage:
                     first, last = pairs[0][0], pairs[-1][0]
                     done[t] = last + 1
-                    hits.append({"license": name, "coverage": covered, "start": spots[first][0], "stop": spots[last][1]})
+                    named = [i for i, j in pairs if marked and marked[0][0] <= j < marked[-1][1]] or [first, last]
+                    place = spots[named[0]][0], spots[named[-1]][1]
+                    hits.append({"license": name, "coverage": covered, "start": spots[first][0], "stop": spots[last][1], "place": place, "matched": len(pairs)})
+                elif pairs and len(marked) == 1:
+                    names.add((spots[start][0], spots[start + b - a - 1][1], name, b - a))
+        hits += _continued(lower, hits, names)
         kept: list[dict] = []
-        for hit in sorted(hits, key=lambda h: (-h["coverage"], h["start"] - h["stop"], h["start"], h["license"])):
-            if all(hit["stop"] <= k["start"] or hit["start"] >= k["stop"] for k in kept):
+        for hit in sorted(hits, key=lambda h: (-h["matched"], -h["coverage"], h["start"] - h["stop"], h["start"], h["license"])):
+            if all(hit["place"][1] <= k["place"][0] or hit["place"][0] >= k["place"][1] for k in kept):
                 kept.append(hit)
-        return sorted(kept, key=lambda h: h["start"])
+        return sorted(kept, key=lambda h: h["place"])
 
 
 _FOUND = "array<struct<license: string, coverage: double, start: int, stop: int>>"
@@ -330,7 +372,7 @@ def find_notices(
         scanner = Scanner(notices, coverage)
         kind = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("stop", pa.int32())])
         for batch in batches:
-            found = [scanner.scan(t.as_py()) for t in batch.column("text")]
+            found = [[{f.name: notice[f.name] for f in kind} for notice in scanner.scan(t.as_py())] for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.list_(kind))], names=["row", "notices"])
 
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in carry or df.columns]).alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

@@ -204,6 +204,35 @@ def test_standard_licence_headers_and_texts():
     assert {t: [n["license"] for n in scanner.scan(t)] for t in texts} == texts
 
 
+def test_whole_licence_texts():
+    """Also with every twelfth word lost; an opening alone is a notice, not the text."""
+    scanner = licenses.Scanner(licenses.NOTICES, licenses.COVERAGE)
+    for name, marked in licenses.TEXTS.items():
+        text = "Copyright 2020 Someone\n" + re.sub(r"[\[\]]", "", marked).strip()
+        (found,) = scanner.scan(f"Before. {text} After.")
+        assert (found["license"], found["coverage"]) == (name, 1.0) and found["stop"] - found["start"] > 0.95 * (len(text) - 25)
+        kept = [part if i % 2 else " ".join(w for n, w in enumerate(part.split()) if n % 12 != 5) for i, part in enumerate(re.split(r"[\[\]]", marked))]
+        (found,) = scanner.scan(" ".join(kept))
+        assert found["license"] == name and 0.85 < found["coverage"] < 1
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    assert [n["license"] for n in scanner.scan(opening)] == ["BSD"]
+
+
+def test_several_licences_in_one_notice():
+    texts = {
+        "This project is MIT licensed.": ["MIT"],
+        "dual licensed under MIT and Apache-2.0": ["MIT", "Apache-2.0"],
+        "Licensed under the MIT License or the Apache License, Version 2.0, or (the) MPL": ["MIT", "Apache-2.0"],
+        "Licensed under the Eclipse Public License 2.0 and the GNU General Public License, version 2 and the Apache License, Version 2.0.": [
+            "EPL-2.0", "GPL-2.0", "Apache-2.0",
+        ],
+        "Licensed under the MIT License. We like the Apache License, Version 2.0": ["MIT"],
+        "the Apache License, Version 2.0 and the Eclipse Public License 2.0": [],
+    }
+    scanner = licenses.Scanner(licenses.NOTICES, licenses.COVERAGE)
+    assert {t: [n["license"] for n in scanner.scan(t)] for t in texts} == texts
+
+
 def test_licence_notices(spark):
     texts = {
         "xx Licensed under CC BY-NC 4.0.\nyy": ["CC-BY-NC-4.0"],
