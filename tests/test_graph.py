@@ -50,6 +50,16 @@ def test_isolated_vertex_closeness(spark):
     assert c == pytest.approx({"a": 0.5, "b": 0.5, "c": 0.0})
 
 
+def test_closeness_of_more_sources_than_one_row_holds(spark):
+    """A hub with 1,100 leaves, in one batch and in several."""
+    n = 1101
+    vertices = spark.range(n).select(F.col("id").cast("int").alias("id"))
+    adj = graph.adjacency(vertices.where("id > 0").select(F.lit(0).alias("a"), F.col("id").alias("b")))
+    for states in (graph.MAX_STATES, 1000):
+        got = {(r.r, r.s): r.n for r in graph.reach_counts(vertices, adj, n, states).groupBy("r", "s").agg(F.count("*").alias("n")).collect()}
+        assert got == {(n, n - 1): 1, (n, 1 + 2 * (n - 2)): n - 1}
+
+
 def test_ego_of_triangle(spark):
     und, vertices, adj = _frames(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")])
     members = graph.ego(vertices, adj, "a", 1)
@@ -81,6 +91,14 @@ def test_random_graphs_match_brute_force(spark, seed):
         assert sampled[v] == pytest.approx(want, abs=1e-12)
 
 
+def test_sources_share_the_rows_of_a_traversal(spark):
+    """One row per vertex and level serves a whole group of sources."""
+    ids = spark.range(graph.WIDTH).select(F.col("id").cast("int").alias("vertex"), F.col("id").cast("int").alias("n"))
+    pairs = spark.createDataFrame([(a, b) for a in range(graph.WIDTH) for b in range(a)], "a int, b int")
+    levels = graph.path_counts(ids, graph.neighbour_lists(graph.adjacency(pairs)), 1)
+    assert [level.count() for level in levels] == [graph.WIDTH] * 2
+
+
 def test_running_peak_across_chunks(spark):
     rows = [("x", 1, 100), ("x", 2, -90), ("y", 5, 50), ("z", 3, -5), ("z", 9, -1), ("w", 1, 1), ("w", 7, 3), ("w", 12, -10)]
     df = spark.createDataFrame(rows, "g string, o long, v long")
