@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,24 @@ def term_frequency(df: DataFrame, doc: str, tokens: str) -> DataFrame:
     )
 
 
+def document_terms(df: DataFrame, doc: str, tokens: str) -> DataFrame:
+    """:func:`term_frequency` for one row per document. Terms are counted inside
+    the row, so a task needs memory for one document, however many it reads."""
+
+    def counted(words: Column) -> Column:
+        first = F.transform(words, lambda w, i: F.when((i == 0) | (w != F.get(words, i - 1)), i))
+        count = lambda starts: F.transform(
+            starts,
+            lambda at, i: F.struct(
+                F.get(words, at).alias("term"), (F.coalesce(F.get(starts, i + 1), F.size(words)) - at).cast("bigint").alias("tf")
+            ),
+        )
+        return F.get(F.transform(F.array(F.filter(first, lambda i: i.isNotNull())), count), F.lit(0))
+
+    # the one-element array gives the sorted words a name; they are sorted once
+    return df.select(doc, F.inline(F.get(F.transform(F.array(F.array_sort(tokens)), counted), F.lit(0))))
+
+
 def tf_idf(tf: DataFrame, doc: str, documents: int) -> DataFrame:
     """Weight ``tf`` by ``ln((N + 1) / (df + 1))`` with N = ``documents``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brisk.functions.text import punctuation_tokens, whitespace_words
 from brisk.operators.sampling import sample_by_key
 from brisk.operators.search import search, write_index
-from brisk.operators.text import hashed_tf_idf, kmeans, term_frequency, tf_idf, word_counts
+from brisk.operators.text import document_terms, hashed_tf_idf, kmeans, tf_idf, word_counts
 from brisk.session import cut_lineage
 from brisk.sources.tables import load
 
@@ -41,7 +41,7 @@ def articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each term in each article."""
-    return term_frequency(articles(spark, data_dir), "_c0", "tokens")
+    return document_terms(articles(spark, data_dir), "_c0", "tokens")
 
 
 def news_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def news_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     news = load(spark, data_dir, "news").where(F.col("content").isNotNull())
     n = news.select("_c0").distinct().count()
     # written once, since both the counts and the document frequencies read it
-    return tf_idf(cut_lineage(term_frequency(docs, "_c0", "tokens")), "_c0", n)
+    return tf_idf(cut_lineage(document_terms(docs, "_c0", "tokens")), "_c0", n)
 
 
 def write_search_index(spark: SparkSession, data_dir: str, path: str) -> None:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brisk.functions.text import punctuation_tokens, space_tokens, whitespace_words
-from brisk.operators.text import tf_idf, term_frequency
+from brisk.operators.text import document_terms, term_frequency, tf_idf
 from brisk.plans import news, wiki
 from brisk.sources.tables import load
 from brisk.sources.wiki import read_wiki_dump, read_wiki_xml, write_wiki_xml
@@ -160,3 +160,18 @@ def test_cluster_then_classify_laws(spark, scale):
 def test_skipped_revisions_match_sql(spark, scale):
     d = data_dir(scale)
     assert_matches_sql(wiki.wiki_skipped_revisions(spark, d), d, wiki.WIKI_SKIPPED_REVISIONS_SQL, ["wiki_pages"])
+
+
+def test_terms_are_counted_inside_their_document(spark):
+    """Equal to counting over all rows, without a shuffle or a table of all terms."""
+    rows = [("1", ["b", "a", "b", "B"]), ("2", []), ("3", None), ("4", [None]), (None, ["é", "é", "z"])]
+    docs = spark.createDataFrame(rows, "doc string, tokens array<string>")
+    found = document_terms(docs, "doc", "tokens")
+    assert sorted(map(str, found.collect())) == sorted(map(str, term_frequency(docs, "doc", "tokens").collect()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+
+
+def test_articles_count_their_terms_without_another_aggregate(spark):
+    plan = news.news_term_frequency(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1  # the one that drops copies of articles
