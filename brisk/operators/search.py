@@ -13,6 +13,8 @@ block that can't beat it, and only what is left is unpacked.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +31,15 @@ DIGITS = 6
 _SATURATION, _LENGTH = 1.2, 0.75  # BM25's k1 and b
 
 
-def write_index(docs: DataFrame, path: str, block: int = BLOCK) -> None:
+def write_index(
+    docs: DataFrame, path: str, block: int = BLOCK, count: Callable[[DataFrame, str, str], DataFrame] = term_frequency
+) -> None:
     """Index ``docs`` (doc, tokens), one row per document, under ``path``,
     replacing an earlier index. Documents without tokens count as documents
-    but are never found."""
+    but are never found. ``count`` counts the terms of each document."""
     spark = docs.sparkSession
     # one pass over the texts; a document without tokens has one row with a NULL term
-    counts = cut_lineage(term_frequency(docs.withColumn("tokens", F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit(None)))), "doc", "tokens"))
+    counts = cut_lineage(count(docs.withColumn("tokens", F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit(None)))), "doc", "tokens"))
     lengths = counts.groupBy("doc").agg(F.sum(F.when(F.col("term").isNotNull(), F.col("tf")).otherwise(0)).alias("length"))
     lengths.write.mode("overwrite").parquet(f"{path}/documents")
     lengths = spark.read.parquet(f"{path}/documents")

@@ -57,7 +57,7 @@ def news_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_search_index(spark: SparkSession, data_dir: str, path: str) -> None:
     """Index the text of all articles under ``path`` for :func:`find_articles`."""
-    write_index(articles(spark, data_dir).withColumnRenamed("_c0", "doc"), path)
+    write_index(articles(spark, data_dir).withColumnRenamed("_c0", "doc"), path, count=document_terms)
     titles = load(spark, data_dir, "news").select("_c0", "title").dropDuplicates(["_c0"])
     titles.write.mode("overwrite").parquet(f"{path}/titles")
 
