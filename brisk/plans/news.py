@@ -79,7 +79,8 @@ def clustered_news(
     news = load(spark, data_dir, "news").where(F.col("content").isNotNull())
     docs = news.select("_c0", punctuation_tokens("content").alias("tokens"))
     features = hashed_tf_idf(docs, "tokens", HASH_SLOTS, normalize=normalize)
-    train = sample_by_key(features, 0.9, CLUSTER_SPLIT_SEED, ["_c0"]).persist()
+    # the vectors alone: cached with their texts they would take several times as much
+    train = sample_by_key(features, 0.9, CLUSTER_SPLIT_SEED, ["_c0"]).select("features").persist()
     model = kmeans(train, k, seed)
     sizes = [int(n) for n in model.summary.clusterSizes] if model else []
     cost = max(0.0, float(model.summary.trainingCost)) if model else 0.0

@@ -175,3 +175,10 @@ def test_terms_are_counted_inside_their_document(spark):
 def test_articles_count_their_terms_without_another_aggregate(spark):
     plan = news.news_term_frequency(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 1  # the one that drops copies of articles
+
+
+def test_clustering_caches_vectors_alone(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(news, "kmeans", lambda df, k, seed: seen.append(df.columns))
+    news.clustered_news(spark, data_dir("sf0.001"))
+    assert seen == [["features"]]
