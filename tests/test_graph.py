@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brisk.operators import graph
+from brisk.operators import graph, searches
 from brisk.plans import follows, movie_graph
 from tests import brute_graph as brute
 from tests.conftest import assert_matches_sql, data_dir, duck
@@ -99,6 +100,35 @@ def test_sources_share_the_rows_of_a_traversal(spark):
     assert [level.count() for level in levels] == [graph.WIDTH] * 2
 
 
+def test_searches_inside_tasks_match_shuffled_ones(spark):
+    """A hub, a chain behind it, a part of its own and a loop; broadcast
+    neighbour lists and shuffled ones give the same scores."""
+    pairs = [("hub", f"v{i}") for i in range(12)] + [("v0", "v1"), ("v1", "x"), ("x", "y"), ("p", "q"), ("z", "z")]
+    _, vertices, adj = _frames(spark, pairs)
+    ref = brute.build(pairs)
+    for limit in (0, graph.BROADCAST_NEIGHBOURS):
+        close = _scores(graph.closeness(vertices, adj, broadcast_limit=limit), "closeness")
+        between = _scores(graph.betweenness(vertices, adj, broadcast_limit=limit), "betweenness")
+        assert close == pytest.approx(brute.closeness(ref))
+        assert between == pytest.approx(brute.betweenness(ref), abs=1e-12)
+
+
+def test_search_of_hubs_and_several_rounds_of_sources(monkeypatch):
+    rng = random.Random(5)
+    pairs = [(0, i) for i in range(1, 90)] + [tuple(rng.sample(range(90), 2)) for _ in range(60)] + [(89, 90), (90, 91)]
+    ref = brute.build(pairs)
+    n = len(ref)
+    links = searches.Links(np.arange(n), np.array([len(ref[v]) for v in range(n)]), np.array([w for v in range(n) for w in ref[v]]))
+    for name, value in {"CHUNK": 16, "HUB": 20, "PATH_COLUMNS": 7, "REACH_WORDS": 1}.items():
+        monkeypatch.setattr(searches, name, value)
+    found = searches.reached(links, n, np.arange(n))
+    depends = searches.dependencies(links, n, np.arange(n))["d"]
+    assert (found["r"] == n - 1).all()
+    close, between = brute.closeness(ref), brute.betweenness(ref)
+    assert [(n - 1) / s for s in found["s"]] == pytest.approx([close[v] for v in range(n)])
+    assert list(depends / ((n - 1) * (n - 2))) == pytest.approx([between[v] for v in range(n)])
+
+
 def test_running_peak_across_chunks(spark):
     rows = [("x", 1, 100), ("x", 2, -90), ("y", 5, 50), ("z", 3, -5), ("z", 9, -1), ("w", 1, 1), ("w", 7, 3), ("w", 12, -10)]
     df = spark.createDataFrame(rows, "g string, o long, v long")
