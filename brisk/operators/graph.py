@@ -403,26 +403,25 @@ def page_rank(vertices: DataFrame, links: DataFrame, damping: float = 0.85, tole
     ``links`` (a, b) in equal parts, and that of ids without links goes to all.
 
     Repeated until no score changes by more than ``tolerance`` of itself, which
-    leaves each within about six times that of its limit. Links to a hub are
-    summed before they are shuffled.
+    leaves each within about six times that of its limit. Ids are replaced by
+    ints and each id's links are kept in one row, so a repetition shuffles little
+    more than one number for each link.
     """
-    degree = links.groupBy("a").agg(F.count(F.lit(1)).alias("links"))
-    known = vertices.join(degree, vertices["id"] == degree["a"], "left").select("id", F.coalesce("links", F.lit(0)).alias("links"))
-    ranks = cut_lineage(known.select("id", "links", F.lit(1.0).alias("score"), F.lit(0.0).alias("before")))
-    links = cut_lineage(links.select("a", "b"))
+    mapping, ids, edges = encode_graph(vertices, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    lists = cut_lineage(edges.groupBy("src").agg(F.collect_list("dst").alias("to")))
+    known = ids.join(lists.select("src", F.size("to").alias("links")), F.col("id") == F.col("src"), "left")
+    ranks = cut_lineage(known.select("id", F.coalesce("links", F.lit(0)).alias("links"), F.lit(1.0).alias("score"), F.lit(0.0).alias("before")))
     while True:
         n, lost, change = ranks.agg(
             F.count(F.lit(1)), F.sum(F.when(F.col("links") == 0, F.col("score"))), F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))
         ).first()
         if not n or change <= tolerance:
-            return ranks.select("id", (F.col("score") / F.lit(float(n))).alias("score"))
+            return decode(ranks.select("id", (F.col("score") / F.lit(float(n))).alias("score")), mapping).select("id", "score")
         even = 1 - damping + damping * (lost or 0.0) / n  # scores add up to n until the end
-        own = ranks.select("id", "links", F.col("score").alias("before"), F.lit(0.0).alias("given"))
-        given = links.join(ranks, F.col("a") == F.col("id")).select(
-            F.col("b").alias("id"), F.lit(0).alias("links"), F.lit(0.0).alias("before"), (F.col("score") / F.col("links")).alias("given")
-        )
+        shares = ranks.where("links > 0").select(F.col("id").alias("src"), (F.col("score") / F.col("links")).alias("share"))
+        given = lists.join(shares, "src").select(F.explode("to").alias("to"), "share").groupBy("to").agg(F.sum("share").alias("given"))
         ranks = cut_lineage(
-            own.unionByName(given).groupBy("id").agg(
-                F.max("links").alias("links"), (F.lit(even) + F.lit(damping) * F.sum("given")).alias("score"), F.max("before").alias("before")
+            ranks.join(given, F.col("id") == F.col("to"), "left").select(
+                "id", "links", (F.lit(even) + F.lit(damping) * F.coalesce("given", F.lit(0.0))).alias("score"), F.col("score").alias("before")
             )
         )

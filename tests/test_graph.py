@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from brisk.operators import graph, searches
 from brisk.plans import follows, movie_graph
+from brisk.session import cut_lineage
 from tests import brute_graph as brute
 from tests.conftest import assert_matches_sql, data_dir, duck
 
@@ -129,6 +130,15 @@ def test_search_of_hubs_and_several_rounds_of_sources(monkeypatch):
     assert list(depends / ((n - 1) * (n - 2))) == pytest.approx([between[v] for v in range(n)])
 
 
+def test_page_rank_repeats_without_the_original_ids(spark, monkeypatch):
+    """Long ids would be shuffled with every link each time."""
+    pairs = spark.createDataFrame([("a", "b"), ("b", "c")], "a string, b string")
+    written = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: written.append(df.columns if "string" in dict(df.dtypes).values() else None) or cut_lineage(df))
+    assert sum(_scores(graph.page_rank(graph.endpoints(pairs), pairs), "score").values()) == pytest.approx(1)
+    assert [columns for columns in written if columns] == [["id", "vid"]]
+
+
 def test_running_peak_across_chunks(spark):
     rows = [("x", 1, 100), ("x", 2, -90), ("y", 5, 50), ("z", 3, -5), ("z", 9, -1), ("w", 1, 1), ("w", 7, 3), ("w", 12, -10)]
     df = spark.createDataFrame(rows, "g string, o long, v long")
