@@ -4,6 +4,7 @@ clustering of the articles."""
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 
 CLUSTER_SPLIT_SEED = 90
 HASH_SLOTS = 1 << 18
+# Articles whose vectors one task reads, some tens of MB.
+ARTICLES_PER_TASK = 4000
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +82,13 @@ def clustered_news(
     news = load(spark, data_dir, "news").where(F.col("content").isNotNull())
     docs = news.select("_c0", punctuation_tokens("content").alias("tokens"))
     features = hashed_tf_idf(docs, "tokens", HASH_SLOTS, normalize=normalize)
+    train = sample_by_key(features, 0.9, CLUSTER_SPLIT_SEED, ["_c0"]).select("_c0", "features")
+    # text is stored far smaller than its vectors are, so a part of a file can become too much for a task
+    parts = math.ceil(load(spark, data_dir, "news").count() / ARTICLES_PER_TASK)
+    if parts > train.rdd.getNumPartitions():
+        train = train.repartition(parts, "_c0")
     # the vectors alone: cached with their texts they would take several times as much
-    train = sample_by_key(features, 0.9, CLUSTER_SPLIT_SEED, ["_c0"]).select("features").persist()
+    train = train.select("features").persist()
     model = kmeans(train, k, seed)
     sizes = [int(n) for n in model.summary.clusterSizes] if model else []
     cost = max(0.0, float(model.summary.trainingCost)) if model else 0.0

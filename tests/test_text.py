@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brisk.functions.text import punctuation_tokens, space_tokens, whitespace_words
-from brisk.operators.text import document_terms, term_frequency, tf_idf
+from brisk.operators.text import document_terms, kmeans, term_frequency, tf_idf
 from brisk.plans import news, wiki
 from brisk.sources.tables import load
 from brisk.sources.wiki import read_wiki_dump, read_wiki_xml, write_wiki_xml
@@ -182,3 +182,15 @@ def test_clustering_caches_vectors_alone(spark, monkeypatch):
     monkeypatch.setattr(news, "kmeans", lambda df, k, seed: seen.append(df.columns))
     news.clustered_news(spark, data_dir("sf0.001"))
     assert seen == [["features"]]
+
+
+def test_clustering_deals_vectors_over_tasks_by_their_number(spark, monkeypatch):
+    """However few files hold the articles, no task reads the vectors of many."""
+    d = data_dir("sf0.001")
+    plain = news.clustered_news(spark, d, k=2)[0]
+    parts = []
+    monkeypatch.setattr(news, "ARTICLES_PER_TASK", 10)
+    monkeypatch.setattr(news, "kmeans", lambda df, *args: parts.append(df.rdd.getNumPartitions()) or kmeans(df, *args))
+    sizes = news.clustered_news(spark, d, k=2)[0]
+    assert sum(sizes) == sum(plain)
+    assert parts[0] >= sum(sizes) / 10 > 1
