@@ -130,6 +130,49 @@ def test_search_of_hubs_and_several_rounds_of_sources(monkeypatch):
     assert list(depends / ((n - 1) * (n - 2))) == pytest.approx([between[v] for v in range(n)])
 
 
+def _links(pairs):
+    ref = brute.build(pairs)
+    names = sorted(ref)
+    return ref, searches.Links(np.array(names), np.array([len(ref[v]) for v in names]), np.array([w for v in names for w in ref[v]]))
+
+
+def test_search_asks_few_neighbours_once_most_sources_have_arrived(monkeypatch):
+    """Accounts near a hub have nearly every source after three steps, so the
+    later steps must not go through all links again."""
+    rng = random.Random(3)
+    pairs = [(0, i) for i in range(1, 200)] + [tuple(rng.sample(range(600), 2)) for _ in range(6000)]
+    ref, links = _links(pairs)
+    n, asked, rows_of = len(ref), [], searches.rows_of
+    monkeypatch.setattr(searches, "rows_of", lambda state, vertices, out: asked.append(len(vertices)) or rows_of(state, vertices, out))
+    found = searches.reached(links, n, np.arange(n))
+    close = brute.closeness(ref)
+    assert [(n - 1) / s for s in found["s"]] == pytest.approx([close[v] for v in range(n)])
+    assert 0 < sum(asked) < len(links.to) / 2
+
+
+def test_search_of_separate_parts_and_a_chain(monkeypatch):
+    """Parts of several sizes share rows of sources; a chain takes many steps."""
+    monkeypatch.setattr(searches, "REACH_WORDS", 1)
+    pairs = [(i, i + 1) for i in range(40)] + [(50, i) for i in range(51, 90)] + [(90, 91), (92, 93), (93, 94), (94, 92)]
+    pairs += [(i, i + 1) for i in range(41, 49)]
+    ref, links = _links(pairs)
+    assert 49 in ref and len(ref) == 95
+    sources = np.arange(0, 95, 2)
+    found = searches.reached(links, 95, sources)
+    r, s = np.zeros(95, int), np.zeros(95, int)
+    for source in sources:
+        distance, queue = {source: 0}, [source]
+        for v in queue:
+            for w in ref[v]:
+                if w not in distance:
+                    distance[w] = distance[v] + 1
+                    queue.append(w)
+        for v, d in distance.items():
+            r[v] += d > 0
+            s[v] += d
+    assert list(found["r"]) == list(r) and list(found["s"]) == list(s)
+
+
 def test_page_rank_repeats_without_the_original_ids(spark, monkeypatch):
     """Long ids would be shuffled with every link each time."""
     pairs = spark.createDataFrame([("a", "b"), ("b", "c")], "a string, b string")
